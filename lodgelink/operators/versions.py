@@ -30,6 +30,16 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
+# Versions are ordered by export time, then arrival time; versions that tie on
+# both are ordered by their content, so every run (batch or streaming) keeps
+# the same one.
+VERSION_ORDER = ("exported_at", "ingested_at", "deleted") + LISTING_FIELDS
+
+
+def version_order() -> Column:
+    return F.struct(*VERSION_ORDER)
+
+
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Latest version of every listing, tombstones included.
 
@@ -38,7 +48,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     it is also the state that incremental jobs merge new versions into.
     """
     cols = [c for c in VERSION_COLUMNS if c != "listing_id"]
-    latest = F.max_by(F.struct(*cols), F.struct("exported_at", "ingested_at"))
+    latest = F.max_by(F.struct(*cols), version_order())
     return (
         versions.groupBy("listing_id")
         .agg(latest.alias("v"))
@@ -82,7 +92,7 @@ def listing_change_log(versions: DataFrame) -> DataFrame:
     """
     fields = [("hotel_name", "string"), ("country", "string"), ("city_name", "string"),
               ("rank", "double"), ("lat", "double"), ("long", "double"), ("deleted", "boolean")]
-    order = Window.partitionBy("listing_id").orderBy("exported_at", "ingested_at")
+    order = Window.partitionBy("listing_id").orderBy(*VERSION_ORDER)
     v = distinct_versions(versions)
     prev = F.lag(F.struct(*[F.col(f) for f, _ in fields])).over(order)
     with_prev = v.select("listing_id", "exported_at", *[f for f, _ in fields], prev.alias("prev"))

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
-_HERE = Path(__file__).parent / "sql"
+from lodgelink.plans import reference_sql
 
 
 def oracle_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL over the tables registered as views by name."""
-    if not _HERE.is_dir():
-        return {}
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    return reference_sql.statements()

@@ -41,7 +41,7 @@ def versions_stream(spark: SparkSession, source: str, schema, max_files_per_trig
 def latest_version_updates(stream: DataFrame) -> DataFrame:
     """Streaming upsert: per listing, its newest version seen so far (tombstones kept)."""
     cols = [c for c in versions.VERSION_COLUMNS if c != "listing_id"]
-    latest = F.max_by(F.struct(*cols), F.struct("exported_at", "ingested_at"))
+    latest = F.max_by(F.struct(*cols), versions.version_order())
     return stream.groupBy("listing_id").agg(latest.alias("v")).select(
         "listing_id", *[F.col(f"v.{c}").alias(c) for c in cols]
     )
