@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_PAIRS_PER_CELL = 250_000
 DEFAULT_PAIRS_PER_PARTITION = 2_000_000
+# Hot blocks (more than one cell) whose grid sizes are broadcast to every task;
+# beyond this many, the sizes are joined by a shuffle instead.
+MAX_BROADCAST_HOT_KEYS = 200_000
 
 
 def block_sizes(a: DataFrame, a_key: str, b: DataFrame, b_key: str) -> DataFrame:
@@ -47,7 +50,7 @@ def _grid(sizes: DataFrame, pairs_per_cell: int) -> DataFrame:
     k_a = F.greatest(F.lit(1), F.least(F.col("n_a"), F.ceil(F.sqrt(cells)))).cast("int")
     grid = sizes.where(F.col("pairs") > 0).select("key", cells.alias("cells"), "n_a", "n_b", k_a.alias("k_a"))
     k_b = F.greatest(F.lit(1), F.least(F.col("n_b"), F.ceil(F.col("cells") / F.col("k_a")))).cast("int")
-    return grid.select("key", "k_a", k_b.alias("k_b"))
+    return grid.select("key", "k_a", k_b.alias("k_b"), (F.col("n_a") * F.col("n_b")).alias("pairs"))
 
 
 def _bucket(id_col: Column, k: Column) -> Column:
@@ -76,15 +79,25 @@ def block_join(
     b_ids = [b_id] if isinstance(b_id, str) else list(b_id)
     sizes = block_sizes(a, a_key, b, b_key)
     grid = _grid(sizes, pairs_per_cell)
-    total = sizes.agg(F.sum("pairs")).first()[0] or 0
+    is_hot = (F.col("k_a") > 1) | (F.col("k_b") > 1)
+    hot = grid.where(is_hot).select("key", "k_a", "k_b")
+    stats = grid.agg(F.sum("pairs").alias("pairs"), F.count(F.when(is_hot, 1)).alias("hot")).first()
+    total, hot_keys = stats["pairs"] or 0, stats["hot"]
     parallelism = spark.sparkContext.defaultParallelism
     partitions = max(parallelism, int(math.ceil(total / pairs_per_partition)))
 
-    a_grid = grid.select(F.col("key").alias("_ka"), F.col("k_a").alias("_a_rows"), F.col("k_b").alias("_a_cols"))
-    b_grid = grid.select(F.col("key").alias("_kb"), F.col("k_a").alias("_b_rows"), F.col("k_b").alias("_b_cols"))
+    # Only hot blocks need a grid; every other key has one cell. Their sizes
+    # are broadcast when their number is checked to be small, so the large
+    # sides are never shuffled by block key (a hot key would land in one task).
+    hot_grid = F.broadcast(hot) if hot_keys <= MAX_BROADCAST_HOT_KEYS else hot
+    a_grid = hot_grid.select(F.col("key").alias("_ka"), F.col("k_a").alias("_a_rows"), F.col("k_b").alias("_a_cols"))
+    b_grid = hot_grid.select(F.col("key").alias("_kb"), F.col("k_a").alias("_b_rows"), F.col("k_b").alias("_b_cols"))
 
     a_cells = (
-        a.join(a_grid, F.col(a_key) == F.col("_ka"))
+        a.where(F.col(a_key).isNotNull())
+        .join(a_grid, F.col(a_key) == F.col("_ka"), "left")
+        .withColumn("_a_rows", F.coalesce("_a_rows", F.lit(1)))
+        .withColumn("_a_cols", F.coalesce("_a_cols", F.lit(1)))
         .withColumn("_row", _bucket(F.struct(*a_ids), F.col("_a_rows")))
         .withColumn("_col", F.explode(F.sequence(F.lit(0), F.col("_a_cols") - 1)))
         .withColumn("_cell_a", F.col("_row") * F.col("_a_cols") + F.col("_col"))
@@ -92,7 +105,10 @@ def block_join(
         .repartition(partitions, F.col(a_key), F.col("_cell_a"))
     )
     b_cells = (
-        b.join(b_grid, F.col(b_key) == F.col("_kb"))
+        b.where(F.col(b_key).isNotNull())
+        .join(b_grid, F.col(b_key) == F.col("_kb"), "left")
+        .withColumn("_b_rows", F.coalesce("_b_rows", F.lit(1)))
+        .withColumn("_b_cols", F.coalesce("_b_cols", F.lit(1)))
         .withColumn("_col", _bucket(F.struct(*b_ids), F.col("_b_cols")))
         .withColumn("_row", F.explode(F.sequence(F.lit(0), F.col("_b_rows") - 1)))
         .withColumn("_cell_b", F.col("_row") * F.col("_b_cols") + F.col("_col"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LISTING_FIELDS = ("partner", "hotel_name", "country", "city_name", "rank", "lat", "long")
@@ -89,16 +89,29 @@ def listing_change_log(versions: DataFrame) -> DataFrame:
 
     Values are rendered as text (doubles in Spark's shortest round-trip form,
     booleans as true/false); a null differs from a value, two nulls are equal.
+
+    Consecutive versions are found without a window per listing: the distinct
+    versions are range-sorted by listing and version order and numbered
+    globally, then each version is joined to the one numbered just before it.
+    The join key (listing, number) is unique, so a listing with a very large
+    number of versions is spread over many tasks.
     """
+    from lodgelink.operators.ordering import with_ordinal
+
     fields = [("hotel_name", "string"), ("country", "string"), ("city_name", "string"),
               ("rank", "double"), ("lat", "double"), ("long", "double"), ("deleted", "boolean")]
-    order = Window.partitionBy("listing_id").orderBy(*VERSION_ORDER)
-    v = distinct_versions(versions)
-    prev = F.lag(F.struct(*[F.col(f) for f, _ in fields])).over(order)
-    with_prev = v.select("listing_id", "exported_at", *[f for f, _ in fields], prev.alias("prev"))
+    names = [f for f, _ in fields]
+    numbered = with_ordinal(distinct_versions(versions).select("listing_id", *VERSION_ORDER),
+                            ["listing_id", *VERSION_ORDER], "_seq")
+    later = numbered.select("listing_id", "exported_at", "_seq", *names)
+    earlier = numbered.select(
+        F.col("listing_id").alias("_pid"), (F.col("_seq") + 1).alias("_next"),
+        F.struct(*names).alias("prev"),
+    )
+    pairs = later.join(earlier, (F.col("listing_id") == F.col("_pid")) & (F.col("_seq") == F.col("_next")))
     changes = F.array(*[
         F.when(
-            F.col("prev").isNotNull() & ~F.col(f"prev.{f}").eqNullSafe(F.col(f)),
+            ~F.col(f"prev.{f}").eqNullSafe(F.col(f)),
             F.struct(F.lit(f).alias("field"),
                      _as_text(F.col(f"prev.{f}"), t).alias("old_value"),
                      _as_text(F.col(f), t).alias("new_value")),
@@ -106,7 +119,7 @@ def listing_change_log(versions: DataFrame) -> DataFrame:
         for f, t in fields
     ])
     return (
-        with_prev.select("listing_id", "exported_at", F.explode(F.filter(changes, lambda x: x.isNotNull())).alias("c"))
+        pairs.select("listing_id", "exported_at", F.explode(F.filter(changes, lambda x: x.isNotNull())).alias("c"))
         .select("listing_id", "exported_at", "c.field", "c.old_value", "c.new_value")
     )
 

@@ -398,6 +398,36 @@ STREAM_DAILY_EXPORT_COUNTS = """SELECT partner, time_bucket(INTERVAL 1 DAY, expo
        count(*) AS versions, count(DISTINCT listing_id) AS listings, count(*) FILTER (WHERE deleted) AS tombstones
 FROM hotel_listings GROUP BY ALL"""
 
+LISTING_CHANGE_LOG = """WITH d AS (
+  SELECT listing_id, partner, hotel_name, country, city_name, rank, lat, long, exported_at, deleted,
+         min(ingested_at) AS ingested_at
+  FROM hotel_listings GROUP BY listing_id, partner, hotel_name, country, city_name, rank, lat, long, exported_at, deleted),
+s AS (
+  SELECT *, lag(struct_pack(hotel_name, country, city_name, rank, lat, long, deleted)) OVER (
+    PARTITION BY listing_id ORDER BY exported_at, ingested_at, deleted, partner NULLS FIRST, hotel_name NULLS FIRST,
+    country NULLS FIRST, city_name NULLS FIRST, rank NULLS FIRST, lat NULLS FIRST, long NULLS FIRST) AS p
+  FROM d)
+SELECT listing_id, exported_at, 'hotel_name' AS field, CAST(p.hotel_name AS VARCHAR) AS old_value, CAST(hotel_name AS VARCHAR) AS new_value
+FROM s WHERE p IS NOT NULL AND p.hotel_name IS DISTINCT FROM hotel_name
+UNION ALL
+SELECT listing_id, exported_at, 'country' AS field, CAST(p.country AS VARCHAR) AS old_value, CAST(country AS VARCHAR) AS new_value
+FROM s WHERE p IS NOT NULL AND p.country IS DISTINCT FROM country
+UNION ALL
+SELECT listing_id, exported_at, 'city_name' AS field, CAST(p.city_name AS VARCHAR) AS old_value, CAST(city_name AS VARCHAR) AS new_value
+FROM s WHERE p IS NOT NULL AND p.city_name IS DISTINCT FROM city_name
+UNION ALL
+SELECT listing_id, exported_at, 'rank' AS field, CAST(p.rank AS VARCHAR) AS old_value, CAST(rank AS VARCHAR) AS new_value
+FROM s WHERE p IS NOT NULL AND p.rank IS DISTINCT FROM rank
+UNION ALL
+SELECT listing_id, exported_at, 'lat' AS field, CAST(p.lat AS VARCHAR) AS old_value, CAST(lat AS VARCHAR) AS new_value
+FROM s WHERE p IS NOT NULL AND p.lat IS DISTINCT FROM lat
+UNION ALL
+SELECT listing_id, exported_at, 'long' AS field, CAST(p.long AS VARCHAR) AS old_value, CAST(long AS VARCHAR) AS new_value
+FROM s WHERE p IS NOT NULL AND p.long IS DISTINCT FROM long
+UNION ALL
+SELECT listing_id, exported_at, 'deleted' AS field, CAST(p.deleted AS VARCHAR) AS old_value, CAST(deleted AS VARCHAR) AS new_value
+FROM s WHERE p IS NOT NULL AND p.deleted IS DISTINCT FROM deleted"""
+
 # Jobs whose result equals another job's statement.
 ALIASES = {
     "stream_current_listings": "CURRENT_LISTINGS",
