@@ -27,8 +27,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelink.workspace import stage
+
 DEFAULT_PAIRS_PER_CELL = 250_000
-DEFAULT_PAIRS_PER_PARTITION = 2_000_000
+DEFAULT_PAIRS_PER_PARTITION = 1_000_000
 # Hot blocks (more than one cell) whose grid sizes are broadcast to every task;
 # beyond this many, the sizes are joined by a shuffle instead.
 MAX_BROADCAST_HOT_KEYS = 200_000
@@ -77,14 +79,14 @@ def block_join(
     spark = a.sparkSession
     a_ids = [a_id] if isinstance(a_id, str) else list(a_id)
     b_ids = [b_id] if isinstance(b_id, str) else list(b_id)
-    sizes = block_sizes(a, a_key, b, b_key)
-    grid = _grid(sizes, pairs_per_cell)
+    # One row per block key: written once, then read for the totals and the grid.
+    grid = stage(_grid(block_sizes(a, a_key, b, b_key), pairs_per_cell), "block-grid")
     is_hot = (F.col("k_a") > 1) | (F.col("k_b") > 1)
     hot = grid.where(is_hot).select("key", "k_a", "k_b")
     stats = grid.agg(F.sum("pairs").alias("pairs"), F.count(F.when(is_hot, 1)).alias("hot")).first()
     total, hot_keys = stats["pairs"] or 0, stats["hot"]
     parallelism = spark.sparkContext.defaultParallelism
-    partitions = max(parallelism, int(math.ceil(total / pairs_per_partition)))
+    partitions = max(2 * parallelism, int(math.ceil(total / pairs_per_partition)))
 
     # Only hot blocks need a grid; every other key has one cell. Their sizes
     # are broadcast when their number is checked to be small, so the large
