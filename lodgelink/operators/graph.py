@@ -52,7 +52,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     )
     for _ in range(MAX_ROUNDS):
         after = stage(_small_star(_large_star(current)), "components")
-        changed = after.exceptAll(current).limit(1).count() + current.exceptAll(after).limit(1).count()
+        # Converged when the round leaves the edge set unchanged (both sets are distinct).
+        diff = after.withColumn("_new", F.lit(True)).join(
+            current.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer"
+        ).where(F.col("_new").isNull() | F.col("_old").isNull())
+        changed = diff.limit(1).count()
         current = after
         if changed == 0:
             break
