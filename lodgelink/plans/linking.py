@@ -201,8 +201,12 @@ def relink_changed(current: DataFrame, changed_ids: DataFrame, tree: trees.Tree)
     ``changed_ids`` holds ``listing_id`` of listings whose state changed or
     vanished. Pairs with both sides changed come out once.
     """
-    prepared = candidates.prepared_listings(current)
-    flagged = prepared.join(changed_ids.select("listing_id").distinct().withColumn("changed", F.lit(True)), "listing_id", "left")
+    ids = changed_ids.select("listing_id").distinct()
+    # Pairs only form within a country, so only the countries the changed
+    # listings are in now need preparing; the rest of the table is not read twice.
+    countries = current.join(ids, "listing_id", "left_semi").select("country").where(F.col("country").isNotNull()).distinct()
+    prepared = candidates.prepared_listings(current.join(countries, "country", "left_semi"))
+    flagged = prepared.join(ids.withColumn("changed", F.lit(True)), "listing_id", "left")
     flagged = flagged.withColumn("changed", F.coalesce("changed", F.lit(False)))
     a_all, b_all = candidates.partner_sides(flagged)
     a_changed = a_all.where(F.col("a_changed"))
