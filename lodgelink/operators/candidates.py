@@ -97,6 +97,11 @@ def link_with_tree(listings: DataFrame, tree: trees.Tree) -> DataFrame:
     return scored_candidates(listings, tree).where(F.col("prediction") == 1.0).select("id_a", "id_b")
 
 
+def normalised_country(listings: DataFrame) -> DataFrame:
+    """Listings with the country trimmed and lower-cased, so spelling variants block together."""
+    return listings.withColumn("country", F.lower(F.trim(F.col("country"))))
+
+
 def matches_with_features(listings: DataFrame, tree: trees.Tree) -> DataFrame:
     return scored_candidates(listings, tree).where(F.col("prediction") == 1.0).drop("prediction")
 

@@ -266,6 +266,16 @@ def link_listings_fixed_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linking.read_matches(spark, path)
 
 
+def link_listings_normalised_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link with the given tree, blocking on the trimmed, lower-cased country.
+
+    Country spellings that differ only in case or surrounding blanks ('Spain',
+    'SPAIN', 'Spain ') then form one block, so their listings can match.
+    """
+    current = candidates.normalised_country(current_listings(spark, tables_dir))
+    return candidates.link_with_tree(current, _tree(spark, tables_dir))
+
+
 def _fixed_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage(candidates.link_with_tree(_current(spark, tables_dir), _tree(spark, tables_dir)), "matches")
 

@@ -428,6 +428,10 @@ UNION ALL
 SELECT listing_id, exported_at, 'deleted' AS field, CAST(p.deleted AS VARCHAR) AS old_value, CAST(deleted AS VARCHAR) AS new_value
 FROM s WHERE p IS NOT NULL AND p.deleted IS DISTINCT FROM deleted"""
 
+LINK_LISTINGS_NORMALISED_COUNTRY = LINK_LISTINGS_FIXED_TREE.replace(
+    "SELECT listing_id, partner, country, ", "SELECT listing_id, partner, lower(trim(country)) AS country, ", 1
+)
+
 # Jobs whose result equals another job's statement.
 ALIASES = {
     "stream_current_listings": "CURRENT_LISTINGS",
