@@ -80,6 +80,16 @@ def split_pair_sides(pairs: DataFrame) -> DataFrame:
     return p.select("pair_id", F.explode(sides).alias("s")).select("pair_id", "s.*")
 
 
+def pairs_from_sides(sides: DataFrame) -> DataFrame:
+    """Rebuild pair rows from a side table (the inverse of ``split_pair_sides``)."""
+    def side(tag: str) -> DataFrame:
+        rows = sides.where(F.col("side") == tag)
+        return rows.select("pair_id", F.col("listing_id").alias(f"{tag}_listing_id"),
+                           *[F.col(f).alias(f"{tag}_{f}") for f in PAIR_SIDE_FIELDS])
+
+    return side("a").join(side("b"), "pair_id")
+
+
 def empty_clean_names(listings: DataFrame) -> DataFrame:
     """Listings whose cleaned name is empty or blank."""
     cleaned = listings.select(

@@ -111,3 +111,37 @@ def write_quarantine(lines: DataFrame, path: str, overwrite: bool = False) -> st
     """Write rejected lines, unchanged, with their reason as a Parquet table."""
     rejected_lines(lines).write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
     return path
+
+
+def read_text_lines(spark, paths_by_feed: dict[str, str | list[str]]) -> DataFrame:
+    """Raw export text files as ``line_id, feed, file_name, line_no, line`` rows.
+
+    Lines are numbered from 1 in file order without funnelling a file through
+    one task: each line is tagged with its file, the start of its file split
+    and its position in the task, the tagged lines are written once, and a
+    global range-sorted ordinal minus the file's first ordinal gives the line
+    number. ``line_id`` is that global ordinal, unique across all files.
+    """
+    from lodgelink.operators.ordering import with_ordinal
+    from lodgelink.workspace import stage
+
+    parts = []
+    for feed, paths in paths_by_feed.items():
+        raw = spark.read.text(paths if isinstance(paths, list) else [paths])
+        parts.append(raw.select(
+            F.lit(feed).alias("feed"),
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_pos"),
+            F.col("value").alias("line"),
+        ))
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
+    tagged = stage(tagged, "text-lines")
+    numbered = with_ordinal(tagged, ["file_path", "_block", "_pos"], "line_id")
+    first = numbered.groupBy("file_path").agg(F.min("line_id").alias("_first"))
+    return numbered.join(first, "file_path").select(
+        "line_id", "feed", "file_name", (F.col("line_id") - F.col("_first") + 1).alias("line_no"), "line"
+    )
