@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelink.functions import distances
 from lodgelink.functions import tree as trees
 from lodgelink.operators.blocking import block_join
 from lodgelink.operators.candidates import (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lodgelink.functions import distances
 from lodgelink.functions import tree as trees
 from lodgelink.operators import (
-    candidates, cleaning, evaluation, geocode, learning, matches, pairs, profile, sketches, versions,
+    candidates, cleaning, evaluation, geocode, matches, pairs, profile, sketches, versions,
 )
 from lodgelink.operators.ordering import with_ordinal
 from lodgelink.plans import linking, modeling

@@ -432,24 +432,27 @@ LINK_LISTINGS_NORMALISED_COUNTRY = LINK_LISTINGS_FIXED_TREE.replace(
     "SELECT listing_id, partner, country, ", "SELECT listing_id, partner, lower(trim(country)) AS country, ", 1
 )
 
+NEGATIVE_PAIRS_FIXED_LATITUDE = NEGATIVE_PAIRS.replace("y.a_lat AS b_lat", "y.b_lat AS b_lat")
+
 # Jobs whose result equals another job's statement.
 ALIASES = {
     "stream_current_listings": "CURRENT_LISTINGS",
     "stream_link_listings": "LINK_LISTINGS_FIXED_TREE",
     "refresh_matches": "LINK_LISTINGS_FIXED_TREE",
-    "negative_pairs_fixed_latitude": None,
 }
 
+# Statements that state part of a job's result (some of its columns).
+PARTIAL = {"match_explanations": "MATCH_EXPLANATIONS_LEAVES"}
+
 
 def statements() -> dict[str, str]:
-    """Job name -> statement, for every job with a stated result."""
-    out = {}
-    for name, value in globals().items():
-        if name.isupper() and isinstance(value, str) and not name.startswith("_"):
-            out[name.lower()] = value
+    """Job name -> statement, for every job whose whole result is stated."""
+    partial = set(PARTIAL.values())
+    out = {
+        name.lower(): value
+        for name, value in globals().items()
+        if name.isupper() and isinstance(value, str) and not name.startswith("_") and name not in partial
+    }
     for job, const in ALIASES.items():
-        if const is not None:
-            out[job] = globals()[const]
-    out["negative_pairs_fixed_latitude"] = NEGATIVE_PAIRS.replace("y.a_lat AS b_lat", "y.b_lat AS b_lat")
-    out.pop("match_explanations_leaves", None)
+        out[job] = globals()[const]
     return out

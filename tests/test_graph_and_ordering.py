@@ -5,8 +5,6 @@ from __future__ import annotations
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
-
 from lodgelink.operators.graph import connected_components
 from lodgelink.operators.ordering import with_ordinal
 from lodgelink.operators.profile import exact_median

@@ -22,3 +22,12 @@ def test_job_equals_statement(spark, data_dir, scale, name):
 def test_every_statement_names_a_job():
     for name in STATEMENTS:
         assert callable(getattr(queries, name))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_match_explanations_leaves(spark, data_dir, scale):
+    tables = f"{data_dir}/{scale}"
+    job = queries.match_explanations(spark, tables).select("id_a", "id_b", "leaf_id")
+    cols, got = compare.spark_rows(job)
+    want = compare.duck_rows(compare.duck(tables), reference_sql.MATCH_EXPLANATIONS_LEAVES, cols)
+    assert got == want, compare.diff(got, want)
