@@ -65,10 +65,13 @@ def parse_geocode_responses(responses: DataFrame) -> DataFrame:
     invalid, and then every decoded column is null.
     """
     doc = F.from_json(F.col("body"), RESPONSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    parsed = responses.select("response_id", "address_key", "fetched_at", doc.alias("d"))
+    parsed = responses.select("response_id", "address_key", "fetched_at", "body", doc.alias("d"))
     results = F.col("d.results")
+    # One JSON object and nothing after it (the reader stops after the first value).
+    one_object = F.col("body").rlike("^\\s*\\{[\\s\\S]*\\}\\s*$")
     valid = F.coalesce(
-        F.col("d").isNotNull()
+        one_object
+        & F.col("d").isNotNull()
         & F.col("d._corrupt").isNull()
         & F.col("d.status").isNotNull()
         & results.isNotNull()

@@ -36,6 +36,8 @@ BODIES = [
     (9, "K9", json.dumps({"results": [_result("P9"), _result("P9b", place_id=None)], "status": "OK"})),
     (10, "K10", json.dumps({"results": [dict(_result("P10"), place_id=None)], "status": "OK"})),
     (11, "K11", json.dumps({"status": "OK"})),
+    (12, "K12", json.dumps({"results": [_result("P12")], "status": "OK"}) + " and more"),
+    (13, "K13", "  " + json.dumps({"results": [], "status": "ZERO_RESULTS"}) + "\n"),
 ]
 
 
@@ -48,7 +50,7 @@ def _responses(spark, rows):
 def test_parse_is_strict(spark):
     parsed = {r.response_id: r for r in geocode.parse_geocode_responses(_responses(spark, BODIES)).collect()}
     valid = {i for i, r in parsed.items() if r.valid}
-    assert valid == {1, 2, 7, 8}
+    assert valid == {1, 2, 7, 8, 13}
     assert parsed[1].first_place_id == "P1" and parsed[1].n_results == 1 and parsed[1].first_partial_match is False
     assert parsed[2].first_place_id is None and parsed[2].n_results == 0
     assert parsed[4].status is None and parsed[4].n_results is None
