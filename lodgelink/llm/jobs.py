@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelink.llm import byte_pairs, exact_dedup, sharding, token_counts
+from lodgelink.llm import byte_pairs, exact_dedup, repeated_bytes, repeated_passages, sharding, token_counts
 from lodgelink.sources.tables import read_table
 
 
@@ -45,3 +45,21 @@ def line_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every line of every document, from one encoding of the whole document."""
     docs = read_table(spark, tables_dir, "documents")
     return token_counts.count_section_tokens(docs, byte_pairs.read_ranks(), ["doc_id"], token_counts.lines(F.col("text")))
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 20-word passages that start earlier in the corpus."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    left = repeated_passages.remove_repeated_passages(docs)
+    return left.select(
+        "doc.doc_id", F.col("n_tokens").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def repeated_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that the corpus holds more than once."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    left = repeated_bytes.remove_repeated_bytes(docs)
+    return left.select(
+        "doc.doc_id", F.col("n_tokens").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
