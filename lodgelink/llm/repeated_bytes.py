@@ -17,5 +17,4 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Null counts as empty; matches never cross documents. Rows that repeat both key
     and text are one document and get the same result.
     """
-    spans = windows.repeated_spans(docs, key, text, windows.BYTES, length, all_copies=True)
-    return windows.cut_spans(docs, spans, key, text, windows.BYTES)
+    return windows.remove_repeats(docs, key, text, windows.BYTES, length, all_copies=True)

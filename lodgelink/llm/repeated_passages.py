@@ -18,5 +18,4 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     others. Rows that repeat both key and text are one document and get the same
     result.
     """
-    spans = windows.repeated_spans(docs, key, text, windows.WORDS, length, all_copies=False)
-    return windows.cut_spans(docs, spans, key, text, windows.WORDS)
+    return windows.remove_repeats(docs, key, text, windows.WORDS, length, all_copies=False)

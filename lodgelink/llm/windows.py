@@ -1,14 +1,17 @@
 """Finding equal windows of consecutive tokens over a whole corpus.
 
 A minimiser is the smallest hash among the short token runs inside a window; equal
-windows have equal minimisers. Consecutive windows that share their minimiser
-travel as one packed string to the bucket that the minimiser names, so a window
-costs a few tokens of traffic and not its whole length. All copies of a window
-meet in one bucket, where they are ordered and compared token by token.
+windows have equal minimisers. The minimisers of all documents are counted first:
+a window whose minimiser stands only once in the corpus has no equal and stays at
+home. Of the others, consecutive windows that share their minimiser travel as one
+packed string to the bucket that the minimiser names, so a window costs a few
+tokens of traffic and not its whole length. All copies of a window meet in one
+bucket, where they are ordered and compared token by token.
 
 Before anything travels, each task settles the repeats among the documents it has
-at hand and sends only the first copy of each window. A passage that a third of
-the corpus shares therefore reaches its bucket once per chunk of documents.
+at hand and sends only the first copy of each minimiser and window. A passage that
+a third of the corpus shares therefore reaches its bucket once per chunk of
+documents.
 """
 
 from __future__ import annotations
@@ -18,16 +21,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of documents whose repeats are settled together before the shuffle. A longer document is a chunk of its own.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
-#: Bytes of documents for each bucket. Packed windows take about three times as much.
-BUCKET_BYTES = 1_000_000
+#: Bytes of documents for each bucket.
+BUCKET_BYTES = 2_000_000
 
 _ODD = 0x9E3779B97F4A7C15
 _MASK = 2**64 - 1
@@ -53,8 +57,9 @@ class Kind(NamedTuple):
 
 def _read_words(text: bytes) -> Tokens:
     words = text.split()
-    known: dict[bytes, int] = {}
-    codes = np.fromiter((known.setdefault(w, len(known)) for w in words), np.int32, len(words))
+    known = dict.fromkeys(words)
+    known = dict(zip(known, range(len(known))))
+    codes = np.fromiter(map(known.__getitem__, words), np.int32, len(words))
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, len(known))
     return Tokens(codes, hashes, lambda start, end: b" ".join(words[start:end]))
 
@@ -62,8 +67,8 @@ def _read_words(text: bytes) -> Tokens:
 _BYTE_HASHES = np.fromiter((xxhash.xxh3_64_intdigest(bytes([b])) for b in range(256)), np.uint64, 256)
 
 #: Runs of characters other than space and \t \n \v \f \r.
-WORDS = Kind(_read_words, lambda text: len(text.split()), b" ", 2, 20)
-BYTES = Kind(lambda text: Tokens(np.frombuffer(text, np.uint8), _BYTE_HASHES, lambda a, b: text[a:b]), len, b"", 16, 50)
+WORDS = Kind(_read_words, lambda text: len(text.split()), b" ", 4, 20)
+BYTES = Kind(lambda text: Tokens(np.frombuffer(text, np.uint8), _BYTE_HASHES, lambda a, b: text[a:b]), len, b"", 32, 50)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -110,11 +115,12 @@ def _equal(codes: np.ndarray, left: np.ndarray, right: np.ndarray, length: int)
     # After an equal pair of windows, the next pair along differs at most in its last token.
     if not (codes[left[follows] + length - 1] == codes[right[follows] + length - 1]).all():
         return False
-    left, right, span = left[~follows], right[~follows], np.arange(length)
-    step = max(1, 4_000_000 // length)
+    left, right = left[~follows], right[~follows]
+    if not len(left):
+        return True
+    views, step = np.lib.stride_tricks.sliding_window_view(codes, length), max(1, 1_000_000 // length)
     return all(
-        (codes[left[i : i + step, None] + span] == codes[right[i : i + step, None] + span]).all()
-        for i in range(0, len(left), step)
+        np.array_equal(views[left[i : i + step]], views[right[i : i + step]]) for i in range(0, len(left), step)
     )
 
 
@@ -132,12 +138,11 @@ def equal_windows(codes: np.ndarray, starts: np.ndarray, length: int, digit: int
         random = np.random.default_rng(seed).integers(0, 2**64, int(codes.max(initial=0)) + 1, np.uint64)
         values = random[codes]
         left, group = starts, np.uint64(0)
+        hashes = {width: rolling(values, width) for width in {min(digit, length), length % digit} - {0}}
         for depth in range(0, length, digit):
-            width = min(digit, length - depth)
-            hashes = rolling(values, width)
-            key = _mix(hashes[left + depth] ^ (group * np.uint64(3)))
-            cells = np.uint64(64 - max(10, (4 * len(left)).bit_length()))
-            crowded = np.bincount((key >> cells).astype(np.int64))[(key >> cells).astype(np.int64)] > 1
+            key = _mix(hashes[min(digit, length - depth)][left + depth] ^ (group * np.uint64(3)))
+            cell = (key >> np.uint64(62 - len(left).bit_length())).astype(np.int64)
+            crowded = np.bincount(cell)[cell] > 1
             left, group = left[crowded], key[crowded]
         order = np.argsort(group, kind="stable")
         left, group = left[order], group[order]
@@ -161,16 +166,35 @@ class _Runs(NamedTuple):
     n_tokens: np.ndarray
 
 
-def _settle(tokens: Tokens, runs: _Runs, length: int, digit: int, all_copies: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Window starts to send on, those to remove, and the run of each token."""
-    run_of = np.repeat(np.arange(len(runs.key)), runs.n_tokens)
-    ends = np.cumsum(runs.n_tokens)
-    starts = np.arange(max(0, len(tokens.codes) - length + 1))
-    starts = starts[starts + length <= ends[run_of[: len(starts)]]]
+class _Blocks(NamedTuple):
+    """Consecutive windows of one document with one minimiser."""
+
+    minimiser: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> _Blocks:
+        return _Blocks(*(x[chosen] for x in self))
+
+    def starts(self) -> np.ndarray:
+        size = self.last - self.first + 1
+        return np.repeat(self.first - (np.cumsum(size) - size), size) + np.arange(size.sum())
+
+    def shared(self) -> np.ndarray:
+        """Whether the minimiser has another block here."""
+        _, which, n = np.unique(self.minimiser, return_inverse=True, return_counts=True)
+        return n[which] > 1
+
+
+def _settle(
+    tokens: Tokens, runs: _Runs, run_of: np.ndarray, blocks: _Blocks, length: int, digit: int, all_copies: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of the windows in ``blocks``, those to send on (one of each) and those to remove."""
+    starts = blocks.where(blocks.shared()).starts()
     left, first = equal_windows(tokens.codes, starts, length, digit)
     # The same place can come twice when a row is repeated entirely; it is no repeat of itself.
     run = run_of[left]
-    place = runs.start[run] + left - (ends - runs.n_tokens)[run]
+    place = runs.start[run] + left - (np.cumsum(runs.n_tokens) - runs.n_tokens)[run]
     head = np.flatnonzero(first)[np.cumsum(first) - 1] if len(left) else left
     differs = (place != place[head]) | (runs.key[run] != runs.key[run[head]]) | (runs.copy[run] != runs.copy[run[head]])
     removed = differs
@@ -178,7 +202,8 @@ def _settle(tokens: Tokens, runs: _Runs, length: int, digit: int, all_copies: bo
         removed = np.logical_or.reduceat(differs, np.flatnonzero(first))[np.cumsum(first) - 1]
     sent = np.ones(len(tokens.codes), bool)
     sent[left[~first]] = False
-    return starts[sent[starts]], np.sort(left[removed]), run_of
+    starts = blocks.starts()
+    return starts[sent[starts]], np.sort(left[removed])
 
 
 def _spans(runs: _Runs, run_of: np.ndarray, removed: np.ndarray, length: int, schema: pa.Schema) -> pa.RecordBatch:
@@ -196,27 +221,38 @@ def _spans(runs: _Runs, run_of: np.ndarray, removed: np.ndarray, length: int, sc
     return pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
-def _pack(tokens: Tokens, runs: _Runs, run_of: np.ndarray, sent: np.ndarray, length: int, kind: Kind, n_buckets: int) -> Iterator[tuple[int, bytes]]:
-    """Consecutive windows with one minimiser as one string; strings of a bucket go together."""
-    if not len(sent):
-        return
+def _minimised(tokens: Tokens, starts: np.ndarray, run_of: np.ndarray, length: int, kind: Kind) -> _Blocks:
+    if not len(starts):
+        return _Blocks(np.empty(0, np.uint64), starts, starts)
     hashes = rolling(tokens.hashes[tokens.codes], kind.minimiser)
-    smallest = _smallest(hashes, length - kind.minimiser + 1)[sent]
-    breaks = np.ones(len(sent), bool)
-    breaks[1:] = (np.diff(sent) > 1) | (smallest[1:] != smallest[:-1]) | (np.diff(run_of[sent]) > 0)
+    smallest = _smallest(hashes, length - kind.minimiser + 1)[starts]
+    breaks = np.ones(len(starts), bool)
+    # A window that starts with its minimiser is the last one with it, even if an equal one follows.
+    breaks[1:] = (np.diff(starts) > 1) | (smallest == hashes[starts])[:-1] | (smallest[1:] != smallest[:-1])
+    breaks[1:] |= np.diff(run_of[starts]) > 0
     first = np.flatnonzero(breaks)
-    last = np.append(first[1:], len(sent)) - 1
-    bucket = _mix(smallest[first]) % np.uint64(n_buckets)
-    start, end = sent[first], sent[last] + length
-    run, offset = run_of[start], np.cumsum(runs.n_tokens) - runs.n_tokens
+    return _Blocks(smallest[first], starts[first], starts[np.append(first[1:], len(starts)) - 1])
+
+
+def _by_bucket(minimisers: np.ndarray, n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket that the minimisers name, with their indexes."""
+    bucket = (_mix(minimisers) % np.uint64(n_buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    heads = np.flatnonzero(np.diff(bucket[order].astype(np.int64), prepend=-1))
+    heads = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    for group in np.split(order, heads[1:]) if len(order) else ():
+        yield int(bucket[group[0]]), group
+
+
+def _pack(tokens: Tokens, runs: _Runs, run_of: np.ndarray, sent: np.ndarray, length: int, kind: Kind, n_buckets: int) -> Iterator[tuple[int, bytes]]:
+    """Windows as strings of tokens; strings of a bucket go together."""
+    minimisers, start, last = _minimised(tokens, sent, run_of, length, kind)
+    end = last + length
+    run, offset = run_of[start], np.cumsum(runs.n_tokens) - runs.n_tokens
     places = np.stack([runs.key[run], runs.copy[run], runs.start[run] + start - offset[run], end - start])
     compress = zstandard.ZstdCompressor(1).compress
-    for group in np.split(order, heads[1:]):
+    for bucket, group in _by_bucket(minimisers, n_buckets):
         body = kind.joint.join([tokens.cut(a, b) for a, b in zip(start[group].tolist(), end[group].tolist())])
-        head = np.int64(len(group)).tobytes() + places[:, group].tobytes()
-        yield int(bucket[group[0]]), compress(head + body)
+        yield bucket, compress(np.int64(len(group)).tobytes() + places[:, group].tobytes() + body)
 
 
 def _unpack(blobs: list[bytes], kind: Kind) -> tuple[Tokens, _Runs]:
@@ -235,38 +271,102 @@ def _unpack(blobs: list[bytes], kind: Kind) -> tuple[Tokens, _Runs]:
     return tokens._replace(codes=tokens.codes[moved]), _Runs(*places[:, order])
 
 
-def document_key(key: Column) -> Column:
-    return F.coalesce(key.cast("long"), F.lit(-(2**63)))
+def _whole(starts: np.ndarray, runs: _Runs, run_of: np.ndarray, length: int) -> np.ndarray:
+    """The starts whose window ends within its run."""
+    return starts[starts + length <= np.cumsum(runs.n_tokens)[run_of[starts]]]
 
 
-def repeated_spans(docs: DataFrame, key: str, text: str, kind: Kind, length: int, all_copies: bool) -> DataFrame:
-    """Spans of tokens to remove: ``key, copy, start, end``, where ``copy`` is the text's hash.
+def _read_chunk(batch: pa.RecordBatch, text: list[bytes], kind: Kind, length: int) -> tuple[Tokens, _Runs, np.ndarray, np.ndarray]:
+    """The documents of a chunk in their order, with the run of each token and all window starts."""
+    keys, copies = batch["key"].to_numpy(), batch["copy"].to_numpy()
+    order = np.lexsort((copies, keys))
+    texts = [text[i] for i in order]
+    counts = np.array([kind.count(t) for t in texts], np.int64)
+    runs, run_of = _Runs(keys[order], copies[order], np.zeros(len(order), np.int64), counts), np.repeat(np.arange(len(order)), counts)
+    starts = _whole(np.arange(max(0, len(run_of) - length + 1)), runs, run_of, length)
+    return kind.read(kind.joint.join(texts)), runs, run_of, starts
 
-    With ``all_copies`` every window that also stands elsewhere is removed, else
-    each but the first by key and place.
-    """
-    value = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(document_key(F.col(key)).alias("key"), F.xxhash64(value).alias("copy"), value.cast("binary").alias("text"))
-    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    n_buckets = total // BUCKET_BYTES + 1
+
+def _chunks(batch: pa.RecordBatch, texts: list[bytes]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    chunk = np.cumsum([len(t) for t in texts]) // CHUNK_BYTES
+    bounds = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(texts)]
+    for a, b in zip(bounds, bounds[1:]):
+        if b > a:
+            yield batch.slice(a, b - a), texts[a:b]
+
+
+def _shared_minimisers(rows: DataFrame, kind: Kind, length: int, n_buckets: int) -> DataFrame:
+    """``copy`` of each document with windows whose minimiser stands elsewhere too, and these minimisers."""
+    names = "bucket long, minimisers binary, copies binary"
+    schema = pa.schema([("bucket", pa.int64()), ("minimisers", pa.binary()), ("copies", pa.binary())])
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+    def count_at_hand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in _chunks(batch, batch["text"].to_pylist()):
+                tokens, runs, run_of, starts = _read_chunk(part, texts, kind, length)
+                minimisers, first, _ = _minimised(tokens, starts, run_of, length, kind)
+                copies = runs.copy[run_of[first]]
+                distinct, head, which, n = np.unique(minimisers, return_index=True, return_inverse=True, return_counts=True)
+                here = n[which] > 1
+                found = [(None, minimisers[here].tobytes(), copies[here].tobytes())] if here.any() else []
+                found += [(b, distinct[g].tobytes(), copies[head[g]].tobytes()) for b, g in _by_bucket(distinct, n_buckets)]
+                if found:
+                    yield table(found)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by bucket; those without one are settled."""
+        held, current = [], None
+        for batch in batches:
+            for bucket, *pair in zip(*(c.to_pylist() for c in batch.columns)):
+                if bucket is None:
+                    yield from answer(*(np.frombuffer(x, t) for x, t in zip(pair, (np.uint64, np.int64))))
+                    continue
+                if bucket != current:
+                    yield from repeated(held)
+                    held, current = [], bucket
+                held.append(pair)
+        yield from repeated(held)
+
+    def repeated(held: list[list[bytes]]) -> Iterator[pa.RecordBatch]:
+        if held:
+            minimisers, copies = (np.frombuffer(b"".join(x), t) for x, t in zip(zip(*held), (np.uint64, np.int64)))
+            _, which, n = np.unique(minimisers, return_inverse=True, return_counts=True)
+            yield from answer(minimisers[n[which] > 1], copies[n[which] > 1])
+
+    def answer(minimisers: np.ndarray, copies: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order = np.argsort(copies)
+        copies, minimisers = copies[order], minimisers[order]
+        heads = np.flatnonzero(np.diff(copies, prepend=copies[:1] - 1))
+        if len(heads):
+            parts = [m.tobytes() for m in np.split(minimisers, heads[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(copies[heads]), pa.array(parts, pa.binary())], names=["copy", "minimisers"])
+
+    dealt = F.coalesce("bucket", F.xxhash64("minimisers"))
+    counted = rows.mapInArrow(count_at_hand, names).repartition(dealt).sortWithinPartitions("bucket")
+    found = counted.mapInArrow(count, "copy long, minimisers binary")
+    return found.groupBy("copy").agg(F.collect_list("minimisers").alias("minimisers"))
+
+
+def _repeated_spans(rows: DataFrame, kind: Kind, length: int, all_copies: bool, n_buckets: int) -> DataFrame:
+    """Spans of tokens to remove (``key, copy, start, end``) for rows with ``text`` and shared ``minimisers``."""
     names = "bucket long, packed binary, key long, copy long, start long, end long"
     schema = pa.schema([(n.split()[0], pa.binary() if "binary" in n else pa.int64()) for n in names.split(", ")])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.array([len(t) for t in batch["text"].to_pylist()], np.int64)
-            chunk = (np.cumsum(sizes) - 1) // CHUNK_BYTES
-            for rows in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(chunk)) + 1):
-                yield from send_chunk(batch.take(pa.array(rows)))
-
-    def send_chunk(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        keys, copies = batch["key"].to_numpy(), batch["copy"].to_numpy()
-        order = np.lexsort((copies, keys))
-        texts = [batch["text"][int(i)].as_py() for i in order]
-        counts = np.array([kind.count(t) for t in texts], np.int64)
-        runs = _Runs(keys[order], copies[order], np.zeros(len(order), np.int64), counts)
-        tokens = kind.read(kind.joint.join(texts))
-        sent, removed, run_of = _settle(tokens, runs, length, kind.digit, all_copies)
+            texts = [t or b"" for t in batch["text"].to_pylist()]
+            for part, texts in _chunks(batch, texts):
+                shared = np.frombuffer(b"".join(b"".join(m) for m in part["minimisers"].to_pylist()), np.uint64)
+                yield from send_chunk(part, texts, shared)
+
+    def send_chunk(part: pa.RecordBatch, texts: list[bytes], shared: np.ndarray) -> Iterator[pa.RecordBatch]:
+        tokens, runs, run_of, starts = _read_chunk(part, texts, kind, length)
+        blocks = _minimised(tokens, starts, run_of, length, kind)
+        blocks = blocks.where(np.isin(blocks.minimiser, shared))
+        sent, removed = _settle(tokens, runs, run_of, blocks, length, kind.digit, all_copies)
         if len(removed):
             yield _spans(runs, run_of, removed, length, schema)
         packed = list(_pack(tokens, runs, run_of, sent, length, kind, n_buckets))
@@ -276,7 +376,7 @@ def repeated_spans(docs: DataFrame, key: str, text: str, kind: Kind, length: int
             yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int64()), pa.array(blobs, pa.binary()), *[nothing] * 4], schema=schema)
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Packed rows come sorted by bucket."""
+        """Packed rows come sorted by bucket; the others are settled."""
         held, current = [], None
         for batch in batches:
             ready = batch.filter(pa.compute.is_null(batch["packed"]))
@@ -293,7 +393,10 @@ def repeated_spans(docs: DataFrame, key: str, text: str, kind: Kind, length: int
     def settle_bucket(blobs: list[bytes]) -> Iterator[pa.RecordBatch]:
         if blobs:
             tokens, runs = _unpack(blobs, kind)
-            _, removed, run_of = _settle(tokens, runs, length, kind.digit, all_copies)
+            run_of = np.repeat(np.arange(len(runs.key)), runs.n_tokens)
+            starts = _whole(np.arange(len(run_of) - length + 1), runs, run_of, length)
+            blocks = _minimised(tokens, starts, run_of, length, kind)
+            _, removed = _settle(tokens, runs, run_of, blocks, length, kind.digit, all_copies)
             if len(removed):
                 yield _spans(runs, run_of, removed, length, schema)
 
@@ -302,39 +405,48 @@ def repeated_spans(docs: DataFrame, key: str, text: str, kind: Kind, length: int
     return met.mapInArrow(receive, names).select("key", "copy", "start", "end")
 
 
-def cut_spans(docs: DataFrame, spans: DataFrame, key: str, text: str, kind: Kind) -> DataFrame:
-    """``docs`` with ``kept`` (the remaining tokens, binary), ``n_tokens``, ``n_removed`` and ``n_spans``."""
+def remove_repeats(docs: DataFrame, key: str, text: str, kind: Kind, length: int, all_copies: bool) -> DataFrame:
+    """Remove tokens in windows that also stand elsewhere; see the operators for what is returned.
+
+    With ``all_copies`` every such window goes, else each but the first by key and
+    place.
+    """
     added = ["kept", "n_tokens", "n_removed", "n_spans"]
-    by_doc = spans.groupBy("key", "copy").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    value = F.coalesce(F.col(f"doc.{text}"), F.lit(""))
-    joined = (
-        docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
-        .withColumns({"key": document_key(F.col(f"doc.{key}")), "copy": F.xxhash64(value)})
-        .join(by_doc, ["key", "copy"], "left")
-        .select("doc", value.cast("binary").alias("text"), F.col("spans.start").alias("start"), F.col("spans.end").alias("end"))
+    value = F.coalesce(F.col(text), F.lit("")).cast("binary")
+    order = F.coalesce(F.col(key).cast("long"), F.lit(-(2**63)))
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    rows = docs.select(whole.alias("doc"), order.alias("key"), F.xxhash64(order, value).alias("copy"))
+    inner = F.col(f"doc.`{text}`").cast("binary").alias("text")
+    n_buckets = (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BUCKET_BYTES + 1
+
+    shared = _shared_minimisers(
+        docs.select(order.alias("key"), F.xxhash64(order, value).alias("copy"), value.alias("text")), kind, length, n_buckets
     )
+    # Both joins read the documents dealt by ``copy``; Spark deals them once.
+    concerned = rows.join(shared, "copy").select("doc", "key", "copy", inner, "minimisers")
+    spans = _repeated_spans(concerned, kind, length, all_copies, n_buckets)
+    by_doc = spans.groupBy("copy").agg(F.collect_list(F.struct("key", "start", "end")).alias("spans"))
+    own = F.filter("spans", lambda s: s["key"] == F.col("key"))
+    joined = rows.join(by_doc, "copy", "left").select("doc", inner, own["start"].alias("start"), own["end"].alias("end"))
     schema = joined.select("doc", F.lit(b"").alias("kept"), *(F.lit(0).cast("long").alias(n) for n in added[1:])).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, counts = [], []
             for value, starts, ends in zip(batch["text"], batch["start"], batch["end"]):
-                content = value.as_py()
+                tokens = kind.read(value.as_py() or b"")
+                edge = np.zeros(len(tokens.codes) + 1, np.int64)
                 if starts.is_valid:
-                    tokens = kind.read(content)
-                    edge = np.zeros(len(tokens.codes) + 1, np.int64)
                     np.add.at(edge, starts.values.to_numpy(), 1)
                     np.add.at(edge, ends.values.to_numpy(), -1)
-                    gone = np.concatenate([[False], np.cumsum(edge)[:-1] > 0, [False]])
-                    turns = np.flatnonzero(np.diff(gone.astype(np.int8)))
-                    bounds = [0, *turns.tolist(), len(tokens.codes)]
-                    parts = [tokens.cut(a, b) for a, b in zip(bounds[::2], bounds[1::2]) if b > a]
-                    kept.append(kind.joint.join(parts))
-                    counts.append((len(tokens.codes), int(gone.sum()), len(turns) // 2))
-                else:
-                    kept.append(kind.joint.join(content.split()) if kind.joint else content)
-                    counts.append((kind.count(content), 0, 0))
-            columns = [pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in zip(*counts))] if kept else [pa.array([], pa.binary()), *[pa.array([], pa.int64())] * 3]
+                gone = np.concatenate([[False], np.cumsum(edge)[:-1] > 0, [False]])
+                turns = np.flatnonzero(gone[1:] != gone[:-1])
+                bounds = [0, *turns.tolist(), len(tokens.codes)]
+                parts = [tokens.cut(a, b) for a, b in zip(bounds[::2], bounds[1::2]) if b > a]
+                kept.append(kind.joint.join(parts))
+                counts.append((len(tokens.codes), int(gone.sum()), len(turns) // 2))
+            numbers = np.array(counts, np.int64).reshape(-1, 3)
+            columns = [pa.array(kept, pa.binary()), *map(pa.array, numbers.T.copy())]
             yield pa.RecordBatch.from_arrays([batch["doc"], *columns], names=["doc", *added])
 
     return joined.mapInArrow(cut, schema)
