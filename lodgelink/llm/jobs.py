@@ -2,12 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelink.llm import byte_pairs, exact_dedup, repeated_bytes, repeated_passages, sharding, token_counts
+from lodgelink.llm import (
+    byte_pairs,
+    decontamination,
+    exact_dedup,
+    language,
+    quality,
+    repeated_bytes,
+    repeated_passages,
+    sharding,
+    token_counts,
+)
 from lodgelink.sources.tables import read_table
 
+#: Documents that score lower are of poor quality.
+GOOD_SCORE = 0.3
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Documents kept from learning, by the checksum of their id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words of every document that stand in 10-word windows of benchmark items, and the items."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the document that stays among those with the same text."""
@@ -22,6 +51,14 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = language.fit_language(docs.where(~_held_out(4, 2)))
+    found = language.identify_language(docs.select("doc_id", "text"), model)
+    return found.select("doc.doc_id", "lang_pred", "score", "ambiguous").withColumn("held_out", _held_out(4, 2))
+
+
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -47,6 +84,19 @@ def line_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.count_section_tokens(docs, byte_pairs.read_ranks(), ["doc_id"], token_counts.lines(F.col("text")))
 
 
+def quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> quality.QualityModel:
+    """Learned from the labels of four fifths of the documents."""
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    return quality.fit_quality(docs.select("doc_id", "text").where(~_held_out(5, 0)).join(labels, "doc_id"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score of every document and whether it is good enough to keep."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = quality.score_quality(docs, quality_model(spark, docs, tables_dir)).select("doc.doc_id", "score")
+    return scored.withColumns({"held_out": _held_out(5, 0), "predicted": (F.col("score") >= GOOD_SCORE).cast("int")})
+
+
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 20-word passages that start earlier in the corpus."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
