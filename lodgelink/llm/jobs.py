@@ -10,6 +10,7 @@ from lodgelink.llm import (
     decontamination,
     exact_dedup,
     language,
+    near_duplicates,
     quality,
     repeated_bytes,
     repeated_passages,
@@ -78,6 +79,12 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates of every document and which of them stays."""
+    found = near_duplicates.find_near_duplicates(read_table(spark, tables_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
+
+
 def line_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every line of every document, from one encoding of the whole document."""
     docs = read_table(spark, tables_dir, "documents")
