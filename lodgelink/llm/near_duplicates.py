@@ -11,6 +11,7 @@ group of near copies costs about one comparison for each member.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +24,11 @@ from lodgelink.operators.graph import connected_components
 from lodgelink.workspace import stage
 
 #: Signature length, and the common coordinates that make a pair worth comparing. A pair of
-#: similarity 0.75 has fewer with a probability of about 1 in 100,000.
-COORDINATES, MATCHES = 32, 13
+#: similarity 0.75 has fewer with a probability of about 1 in 10,000, one of 0.8 of 1 in a million.
+COORDINATES, MATCHES = 64, 35
+
+#: Pairs whose texts are held together to compare them, on average.
+CELL_PAIRS = 4_000
 
 #: Words of a shingle, and the least similarity of a link as a percentage.
 SHINGLE, PERCENT = 5, 75
@@ -40,8 +44,7 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def signature(found: np.ndarray) -> np.ndarray:
-    smallest = [((found * f) ^ (found * f >> np.uint64(32))).min() for f in _FACTORS]
-    return np.array(smallest, np.uint64).view(np.int64)
+    return np.array([(found * f).min() for f in _FACTORS], np.uint64).view(np.int64)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,23 +61,26 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["id"], batch["copy"], *columns], names=names)
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose full shingle sets are similar enough."""
-    for batch in batches:
-        last, sets, linked = None, None, []
-        for a, left, right in zip(batch["a"].to_pylist(), batch["left"], batch["right"]):
-            if a != last:
-                last, sets = a, shingles(left.as_py())
-            other = shingles(right.as_py())
-            common = len(np.intersect1d(sets, other, assume_unique=True))
-            linked.append(100 * common >= PERCENT * (len(sets) + len(other) - common))
-        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+def _compare(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+    """Pairs of one cell whose full shingle sets are similar enough."""
+    sets = {i: shingles(t.as_py()) for i, t in zip(texts["id"].to_pylist(), texts["text"])}
+    linked = []
+    for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+        common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+        linked.append(100 * common >= PERCENT * (len(sets[a]) + len(sets[b]) - common))
+    return pairs.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    left = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
-    both = left.join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
-    return stage(both.select("a", "b", "left", "right").mapInArrow(_compare, "a long, b long"), "links")
+    """The pairs that hold on full sets. Pairs are dealt to a square of cells, so a text with many pairs travels once a row or column."""
+    pairs = stage(pairs, "pairs")
+    side = max(16, math.isqrt(pairs.count() // CELL_PAIRS))
+    row, column = (F.pmod(F.xxhash64(c), F.lit(side)) for c in "ab")
+    dealt = pairs.withColumn("cell", row * side + column)
+    needed = dealt.select("cell", F.explode(F.array("a", "b")).alias("id")).distinct()
+    held = needed.join(texts, "id").select(F.col("cell").alias("at"), "id", "text")
+    compared = dealt.groupBy("cell").cogroup(held.groupBy("at")).applyInArrow(_compare, "a long, b long")
+    return stage(compared, "links")
 
 
 def _common(left: Column, right: Column) -> Column:
@@ -83,12 +89,16 @@ def _common(left: Column, right: Column) -> Column:
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """``token, id, signature``: each set under its rarest tokens that others have too."""
+    """``token, id``: each set under its rarest tokens that others have too."""
     tokens = sets.select("id", F.posexplode("signature").alias("at", "value")).select("id", F.xxhash64("at", "value").alias("token"))
     shared = stage(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "tokens")
     own = tokens.join(shared, "token").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("own"))
     prefix = F.slice("own", 1, F.size("own") - MATCHES + 1)
-    return own.where(F.size("own") >= MATCHES).select("id", F.explode(prefix["token"]).alias("token"))
+    posted = own.where(F.size("own") >= MATCHES).select("id", F.explode(prefix["token"]).alias("token"))
+    # Similar sets have similar sizes: they fall into the same class of sizes or the next.
+    size = F.floor(F.log("n_shingles") / -math.log(PERCENT / 100) + 1e-6)
+    sizes = sets.select("id", F.explode(F.array(size, size + 1)).alias("size"))
+    return posted.join(sizes, "id").select("id", F.xxhash64("token", "size").alias("token"))
 
 
 def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -105,10 +115,10 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     schema = "id long, copy long, n_shingles long, set binary, signature array<long>"
     sketches = stage(rows.mapInArrow(_sketch, schema), "sketches")
     single = sketches.where("id is not null").groupBy("id").agg(
-        F.min(F.struct("copy", "set", "signature")).alias("row")
+        F.min(F.struct("copy", "set", "n_shingles", "signature")).alias("row")
     ).select("id", "row.*").where("set is not null")
     # Equal sets are one set from here on, named by its smallest key.
-    named = single.groupBy("set").agg(F.min(F.struct("id", "copy", "signature")).alias("row")).select("set", "row.*")
+    named = single.groupBy("set").agg(F.min(F.struct("id", "copy", "n_shingles", "signature")).alias("row")).select("set", "row.*")
     sets = stage(named, "sets")
     postings = stage(_postings(sets), "postings")
     compared = sets.join(postings.select("id").distinct(), "id", "left_semi")
