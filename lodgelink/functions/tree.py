@@ -22,9 +22,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest node table accepted: a full tree of depth 15.
-MAX_TREE_NODES = 2**16 - 1
-
 
 @dataclass(frozen=True)
 class Node:
@@ -35,6 +32,7 @@ class Node:
     feature: int | None
     values: tuple[float, ...]
     num_categories: int | None
+    unlisted_left: bool = False  # where a value outside the declared categories goes
 
     @property
     def is_leaf(self) -> bool:
@@ -67,8 +65,13 @@ class Tree:
         return [self.nodes[i] for i in self.depth_of() if self.nodes[i].is_leaf]
 
 
-def tree_from_rows(rows: Sequence) -> Tree:
-    """Build a tree from rows shaped like the node table."""
+def tree_from_rows(rows: Sequence, learned: bool = False) -> Tree:
+    """Build a tree from rows shaped like the node table.
+
+    A learned tree keeps the smaller side of a categorical split as its list, so a
+    value that no side lists (0.5, 7) goes left when more than half of the
+    categories do. A given node table sends such values right.
+    """
     nodes = {}
     for r in rows:
         split = r["split"]
@@ -77,8 +80,9 @@ def tree_from_rows(rows: Sequence) -> Tree:
             feature = None
         values = tuple(split["left_categories_or_threshold"] or ()) if split is not None else ()
         ncat = None if split is None else split["num_categories"]
+        unlisted_left = learned and ncat is not None and ncat >= 0 and len(values) > ncat // 2
         nodes[int(r["id"])] = Node(int(r["id"]), float(r["prediction"]), int(r["left_child"]),
-                                   int(r["right_child"]), feature, values, ncat)
+                                   int(r["right_child"]), feature, values, ncat, unlisted_left)
     tree = Tree(nodes)
     if 0 not in nodes:
         raise ValueError("tree has no root node 0")
@@ -91,12 +95,9 @@ def tree_from_rows(rows: Sequence) -> Tree:
     return tree
 
 
-def load_tree(nodes: DataFrame) -> Tree:
+def load_tree(nodes: DataFrame, learned: bool = False) -> Tree:
     """Read a node table (``id, prediction, left_child, right_child, split``)."""
-    rows = nodes.select("id", "prediction", "left_child", "right_child", "split").limit(MAX_TREE_NODES + 1).collect()
-    if len(rows) > MAX_TREE_NODES:
-        raise ValueError(f"tree has more than {MAX_TREE_NODES} nodes")
-    return tree_from_rows(rows)
+    return tree_from_rows(nodes.select("id", "prediction", "left_child", "right_child", "split").collect(), learned)
 
 
 def load_saved_tree(spark, model_path: str) -> Tree:
@@ -111,13 +112,16 @@ def load_saved_tree(spark, model_path: str) -> Tree:
             F.col("split.numCategories").alias("num_categories"),
         ).alias("split"),
     )
-    return load_tree(nodes)
+    return load_tree(nodes, learned=True)
 
 
 def _goes_left(node: Node, features: Sequence[Column]) -> Column:
     v = features[node.feature]
     if node.continuous:
         return v <= F.lit(node.values[0])
+    if node.unlisted_left:
+        right = set(range(node.num_categories)) - {int(x) for x in node.values}
+        return ~v.isin([float(x) for x in sorted(right)]) if right else F.lit(True)
     return v.isin([float(x) for x in node.values])
 
 

@@ -26,6 +26,12 @@ RESPONSE_SCHEMA = (
     "status string, _corrupt string"
 )
 
+#: A field of another type than it must have, in the schema of a parsed body.
+_WRONG_TYPE = (
+    r"\b(place_id|status|formatted_address|location_type|long_name|short_name): (?!STRING|VOID)"
+    r"|\b(lat|lng): (?!DOUBLE|FLOAT|DECIMAL|BIGINT|VOID)"
+)
+
 
 def _strings(arr: Column) -> Column:
     return arr.isNotNull() & F.forall(arr, lambda s: s.isNotNull())
@@ -67,8 +73,14 @@ def parse_geocode_responses(responses: DataFrame) -> DataFrame:
     doc = F.from_json(F.col("body"), RESPONSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     parsed = responses.select("response_id", "address_key", "fetched_at", "body", doc.alias("d"))
     results = F.col("d.results")
-    # One JSON object and nothing after it (the reader stops after the first value).
-    one_object = F.col("body").rlike("^\\s*\\{[\\s\\S]*\\}\\s*$")
+    # Strict JSON with one object and nothing after it; from_json alone is lenient and converts types.
+    strict = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    one_object = (
+        F.col("body").rlike("^\\s*\\{[\\s\\S]*\\}\\s*$")
+        & strict.isNotNull()
+        & F.try_variant_get(strict, "$[1]", "string").isNull()
+        & ~F.schema_of_variant(strict).rlike(_WRONG_TYPE)
+    )
     valid = F.coalesce(
         one_object
         & F.col("d").isNotNull()

@@ -78,7 +78,7 @@ def invalid_coordinates(listings: DataFrame) -> DataFrame:
 def country_variants(listings: DataFrame) -> DataFrame:
     """Normal forms (trimmed, lower-cased) with two or more raw spellings."""
     rows = listings.where(F.col("country").isNotNull())
-    normal = F.lower(F.trim(F.col("country")))
+    normal = F.lower(F.regexp_replace("country", r"^\s+|\s+$", ""))
     grouped = rows.groupBy(normal.alias("normal_country")).agg(
         F.array_sort(F.collect_set("country")).alias("spellings"),
         F.count(F.lit(1)).alias("listings"),

@@ -1,7 +1,7 @@
 """Where jobs keep intermediate tables, models and outputs.
 
 Intermediate tables are written under the folder the cluster names in
-``spark.checkpoint.dir``: it is shared storage, so a written table survives the
+``spark.checkpoint.dir``, or else in the warehouse: both are shared storage, so a written table survives the
 loss of the executor that produced it and cuts the lineage of long plans.
 """
 
@@ -18,10 +18,7 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running jobs"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/") + "/lodgelink"
 
 

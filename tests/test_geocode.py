@@ -38,6 +38,13 @@ BODIES = [
     (11, "K11", json.dumps({"status": "OK"})),
     (12, "K12", json.dumps({"results": [_result("P12")], "status": "OK"}) + " and more"),
     (13, "K13", "  " + json.dumps({"results": [], "status": "ZERO_RESULTS"}) + "\n"),
+    (14, "K14", str({"results": [], "status": "OK"})),
+    (15, "K15", '{"results": [], "status": "OK"} {"results": [], "status": "OK"}'),
+    (16, "K16", json.dumps({"results": [_result(5)], "status": "OK"})),
+    (17, "K17", json.dumps({"results": [_result({"a": 1})], "status": "OK"})),
+    (18, "K18", '{"results": [], "status": 1}'),
+    (19, "K19", json.dumps({"results": [_result("P")], "status": "OK"}).replace("0.5", "NaN")),
+    (20, "K20", json.dumps({"results": [_result("P")], "status": "OK"}).replace("0.5", '"NaN"')),
 ]
 
 
