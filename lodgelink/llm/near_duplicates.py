@@ -6,13 +6,17 @@ sets. Documents are posted under their rarest tokens only: two documents with
 ``MATCHES`` common tokens must meet under one of the first
 ``COORDINATES - MATCHES + 1`` of each. Documents that meet often enough are compared
 on their full sets. Pairs that known links already connect are skipped, so a large
-group of near copies costs about one comparison for each member.
+group of near copies costs about one comparison for each member. Near copies that are
+still apart after that meet as blocks: rows of the join are pairs of blocks, and the
+members of two blocks are compared side by side, so no table lists the pairs of a group.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,9 @@ COORDINATES, MATCHES = 64, 35
 #: Pairs whose texts are held together to compare them, on average.
 CELL_PAIRS = 4_000
 
+#: Near copies of one set that meet others together, on average.
+BLOCK = 64
+
 #: Words of a shingle, and the least similarity of a link as a percentage.
 SHINGLE, PERCENT = 5, 75
 
@@ -61,24 +68,59 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["id"], batch["copy"], *columns], names=names)
 
 
+class _Block(NamedTuple):
+    """Members of a block; ``joined`` has their sets one after the other."""
+
+    ids: np.ndarray
+    components: np.ndarray
+    sets: list[np.ndarray]
+    joined: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, members: list[tuple[int, int, str]]) -> _Block:
+        ids, components, texts = zip(*members)
+        sets = [shingles(t) for t in texts]
+        return cls(np.array(ids), np.array(components), sets, np.concatenate(sets), np.array([len(s) for s in sets]))
+
+    def similar(self, found: np.ndarray) -> np.ndarray:
+        """Which members are similar enough to a set."""
+        place = np.searchsorted(found, self.joined)
+        hits = found[np.minimum(place, len(found) - 1)] == self.joined
+        common = np.add.reduceat(hits, np.cumsum(self.sizes) - self.sizes, dtype=np.int64)
+        return 100 * common >= PERCENT * (self.sizes + len(found) - common)
+
+
 def _compare(pairs: pa.Table, texts: pa.Table) -> pa.Table:
-    """Pairs of one cell whose full shingle sets are similar enough."""
-    sets = {i: shingles(t.as_py()) for i, t in zip(texts["id"].to_pylist(), texts["text"])}
-    linked = []
+    """A link between each two components that the block pairs of one cell connect, found on full sets."""
+    members = defaultdict(list)
+    for block, *member in zip(*(texts[c].to_pylist() for c in ("block", "id", "component", "text"))):
+        members[block].append(member)
+    blocks = {name: _Block.of(of) for name, of in members.items()}
+    links = {}
     for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
-        common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-        linked.append(100 * common >= PERCENT * (len(sets[a]) + len(sets[b]) - common))
-    return pairs.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+        others = blocks[b]
+        for i, component, found in zip(blocks[a].ids, blocks[a].components, blocks[a].sets):
+            apart = others.components != component
+            if apart.any():
+                for at in np.flatnonzero(apart & others.similar(found)):
+                    links[component, others.components[at]] = i, others.ids[at]
+    ends = np.array(list(links.values()), np.int64).reshape(-1, 2)
+    return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
 
+def _links(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Links between members (``block, id, component, text``) of the paired blocks ``a, b``; ``n`` counts a pair's comparisons.
 
-def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs that hold on full sets. Pairs are dealt to a square of cells, so a text with many pairs travels once a row or column."""
+    Pairs are dealt to a square of cells, so a text with many pairs travels once a row or column.
+    """
     pairs = stage(pairs, "pairs")
-    side = max(16, math.isqrt(pairs.count() // CELL_PAIRS))
+    total = pairs.agg(F.sum("n")).first()[0] or 0
+    side = max(16, math.isqrt(total // CELL_PAIRS))
     row, column = (F.pmod(F.xxhash64(c), F.lit(side)) for c in "ab")
     dealt = pairs.withColumn("cell", row * side + column)
-    needed = dealt.select("cell", F.explode(F.array("a", "b")).alias("id")).distinct()
-    held = needed.join(texts, "id").select(F.col("cell").alias("at"), "id", "text")
+    needed = dealt.select("cell", F.explode(F.array("a", "b")).alias("block")).distinct()
+    held = needed.join(members, "block").select(F.col("cell").alias("at"), "block", "id", "component", "text")
     compared = dealt.groupBy("cell").cogroup(held.groupBy("at")).applyInArrow(_compare, "a long, b long")
     return stage(compared, "links")
 
@@ -101,6 +143,19 @@ def _postings(sets: DataFrame) -> DataFrame:
     return posted.join(sizes, "id").select("id", F.xxhash64("token", "size").alias("token"))
 
 
+def _blocks(ids: DataFrame, near: DataFrame, links: DataFrame) -> DataFrame:
+    """``id, component, block``: sets near the same one share blocks, those linked with it apart from the others."""
+    groups = connected_components(links, "a", "b").withColumnRenamed("node", "id")
+    linked = links.select(F.col("b").alias("id"), F.lit(True).alias("linked"))
+    centred = ids.join(near, "id", "left").join(linked, "id", "left").join(groups, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component"), F.coalesce("a", "id").alias("a"), F.coalesce("linked", F.lit(False)).alias("linked")
+    )
+    centred = stage(centred, "centred")
+    parts = centred.groupBy("a", "linked").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    return stage(centred.join(parts, ["a", "linked"]).select("id", "component", F.xxhash64("a", "linked", part).alias("block")), "members")
+
+
 def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``id, n_shingles, component, kept`` for every row.
 
@@ -128,24 +183,33 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     centres = stage(postings.groupBy("token").agg(F.min("id").alias("a")), "centres")
     meetings = postings.join(centres, "token").where("a < id").groupBy("id", "a").agg(F.count(F.lit(1)).alias("n"))
     likely = meetings.groupBy("id").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a"))
-    links = _links(likely.select("a", F.col("id").alias("b")), texts)
+    left, right = (sets.select(F.col("id").alias(c), F.col("signature").alias(f"of_{c}")) for c in ("a", "id"))
+    near = stage(
+        likely.join(left, "a").join(right, "id").where(_common(F.col("of_a"), F.col("of_id")) >= MATCHES).select("a", "id"), "near"
+    )
+    alone = texts.select(F.col("id").alias("block"), "id", F.col("id").alias("component"), "text")
+    links = _links(near.select("a", F.col("id").alias("b"), F.lit(1).alias("n")), alone)
 
-    # Then all other sets that meet and are not yet connected.
-    groups = connected_components(links, "a", "b").withColumnRenamed("node", "id")
-    placed = stage(
-        postings.join(groups, "id", "left").select("token", "id", F.coalesce("component", "id").alias("component")), "placed"
+    # Then all other sets that meet and are not yet connected, in blocks of those near the same set.
+    members = _blocks(postings.select("id").distinct(), near, links)
+    placed = postings.join(members, "id").groupBy("token", "block").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")
     )
-    parts = placed.select("token", "component").distinct()
-    apart = parts.join(parts.withColumnRenamed("component", "other"), "token").where("component < other")
-    met = (
-        apart.join(placed, ["token", "component"])
-        .join(placed.select("token", F.col("component").alias("other"), F.col("id").alias("b")), ["token", "other"])
-        .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
-        .distinct()
+    placed = stage(placed, "placed")
+    other = placed.select("token", F.col("block").alias("b"), F.col("low").alias("low_b"), F.col("high").alias("high_b"))
+    met = placed.withColumnRenamed("block", "a").join(other, "token").where(
+        (F.col("a") <= F.col("b")) & (F.least("low", "low_b") < F.greatest("high", "high_b"))
+    ).select("a", "b").distinct()
+    signed = stage(
+        members.join(sets, "id").groupBy("block").agg(F.collect_list(F.struct("component", "signature")).alias("of")), "blocks"
     )
-    left, right = (sets.select(F.col("id").alias(c), F.col("signature").alias(f"of_{c}")) for c in "ab")
-    close = met.join(left, "a").join(right, "b").where(_common(F.col("of_a"), F.col("of_b")) >= MATCHES).select("a", "b")
-    links = links.unionByName(_links(close, texts))
+    left, right = (signed.select(F.col("block").alias(c), F.col("of").alias(f"of_{c}")) for c in "ab")
+    close = F.exists("of_a", lambda x: F.exists("of_b", lambda y: (
+        (x["component"] != y["component"]) & (_common(x["signature"], y["signature"]) >= MATCHES)
+    )))
+    paired = met.join(left, "a").join(right, "b").where(close)
+    paired = paired.select("a", "b", (F.size("of_a") * F.size("of_b")).alias("n"))
+    links = links.unionByName(_links(paired, members.join(texts, "id")))
 
     found = connected_components(links, "a", "b").withColumnRenamed("node", "first")
     named = sets.select("set", F.col("id").alias("first")).join(found, "first", "left")

@@ -55,6 +55,22 @@ def test_matches_brute_force(spark):
         assert all(r.kept == (r.id == r.component) for r in found)
 
 
+def test_large_group_on_both_sides_of_the_threshold(spark):
+    """Made up for the test: copies of one text, each with its own edits, so that some are linked and others just miss."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for key in range(300):
+        text = list(base)
+        for at in rng.sample(range(120), rng.choice([2, 3, 4])):
+            text[at] = f"n{rng.random()}"
+        rows.append((key, " ".join(text)))
+    found = find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = _brute(rows)
+    assert 1 < len({c for _, _, c in expected}) < 300
+    assert sorted((r.id, r.n_shingles, r.component) for r in found) == expected
+
+
 def test_null_keys_repeated_keys_and_empty_tables(spark):
     text = " ".join(map(str, range(50)))
     docs = spark.createDataFrame([(None, text), (4, text), (4, text), (9, text), (9, "other")], "doc_id long, text string")
