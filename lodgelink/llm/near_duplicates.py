@@ -34,8 +34,8 @@ COORDINATES, MATCHES = 64, 35
 #: Pairs whose texts are held together to compare them, on average.
 CELL_PAIRS = 4_000
 
-#: Near copies of one set that meet others together, on average.
-BLOCK = 64
+#: n sets near the same one form sqrt(n) / BLOCK_FACTOR blocks, so the pairs of their blocks grow with n, not its square.
+BLOCK_FACTOR = 4
 
 #: Words of a shingle, and the least similarity of a link as a percentage.
 SHINGLE, PERCENT = 5, 75
@@ -147,13 +147,14 @@ def _blocks(ids: DataFrame, near: DataFrame, links: DataFrame) -> DataFrame:
     """``id, component, block``: sets near the same one share blocks, those linked with it apart from the others."""
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "id")
     linked = links.select(F.col("b").alias("id"), F.lit(True).alias("linked"))
-    centred = ids.join(near, "id", "left").join(linked, "id", "left").join(groups, "id", "left").select(
-        "id", F.coalesce("component", "id").alias("component"), F.coalesce("a", "id").alias("a"), F.coalesce("linked", F.lit(False)).alias("linked")
-    )
-    centred = stage(centred, "centred")
-    parts = centred.groupBy("a", "linked").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
+    centred = ids.join(near, "id", "left").join(linked, "id", "left").join(groups, "id", "left")
+    centred = stage(centred.select("id", *(
+        F.coalesce(c, other).alias(c) for c, other in (("component", F.col("id")), ("a", F.col("id")), ("linked", F.lit(False)))
+    )), "centred")
+    parts = centred.groupBy("a", "linked").agg(F.ceil(F.sqrt(F.count(F.lit(1))) / BLOCK_FACTOR).alias("parts"))
     part = F.pmod(F.xxhash64("id"), F.col("parts"))
-    return stage(centred.join(parts, ["a", "linked"]).select("id", "component", F.xxhash64("a", "linked", part).alias("block")), "members")
+    block = F.xxhash64("a", "linked", part).alias("block")
+    return stage(centred.join(parts, ["a", "linked"]).select("id", "component", block), "members")
 
 
 def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
