@@ -42,6 +42,11 @@ class Node:
     def continuous(self) -> bool:
         return self.num_categories is None or self.num_categories < 0
 
+    @property
+    def right_values(self) -> tuple[float, ...]:
+        """The declared categories that a categorical split doesn't list."""
+        return tuple(float(c) for c in range(self.num_categories) if c not in self.values)
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -120,8 +125,7 @@ def _goes_left(node: Node, features: Sequence[Column]) -> Column:
     if node.continuous:
         return v <= F.lit(node.values[0])
     if node.unlisted_left:
-        right = set(range(node.num_categories)) - {int(x) for x in node.values}
-        return ~v.isin([float(x) for x in sorted(right)]) if right else F.lit(True)
+        return ~v.isin(list(node.right_values)) if node.right_values else F.lit(True)
     return v.isin([float(x) for x in node.values])
 
 

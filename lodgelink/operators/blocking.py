@@ -14,10 +14,12 @@ cells sized by the number of pairs it will produce:
 * small blocks have a single cell and are not copied at all.
 
 The join is then an equi-join on ``(key, cell)``. Both sides are hash
-partitioned on those columns into a partition count derived from the total
-number of pairs, so the join reuses that partitioning without another shuffle
-and the pair-producing work is spread evenly. Rows with a null key join
-nothing.
+partitioned on those columns, so the join reuses that partitioning without
+another shuffle and the pair-producing work is spread evenly. The number of
+partitions follows the cluster's cores, not the pairs, and a cell holds at
+least a quarter of a partition's share of all pairs. So fewer than four blocks a
+partition need more than one cell, and their sizes are small enough to
+broadcast however large the tables are. Rows with a null key join nothing.
 """
 
 from __future__ import annotations
@@ -31,9 +33,9 @@ from lodgelink.workspace import stage
 
 DEFAULT_PAIRS_PER_CELL = 250_000
 DEFAULT_PAIRS_PER_PARTITION = 1_000_000
-# Hot blocks (more than one cell) whose grid sizes are broadcast to every task;
-# beyond this many, the sizes are joined by a shuffle instead.
-MAX_BROADCAST_HOT_KEYS = 200_000
+# Partitions per core, at most, and cells in a partition's share of the pairs.
+MAX_PARTITIONS_PER_CORE = 16
+CELLS_PER_PARTITION = 4
 
 
 def block_sizes(a: DataFrame, a_key: str, b: DataFrame, b_key: str) -> DataFrame:
@@ -47,12 +49,12 @@ def block_sizes(a: DataFrame, a_key: str, b: DataFrame, b_key: str) -> DataFrame
     )
 
 
-def _grid(sizes: DataFrame, pairs_per_cell: int) -> DataFrame:
+def _grid(sizes: DataFrame, pairs_per_cell: int, square: bool) -> DataFrame:
     cells = F.greatest(F.lit(1), F.ceil(F.col("pairs") / F.lit(float(pairs_per_cell))))
     k_a = F.greatest(F.lit(1), F.least(F.col("n_a"), F.ceil(F.sqrt(cells)))).cast("int")
     grid = sizes.where(F.col("pairs") > 0).select("key", cells.alias("cells"), "n_a", "n_b", k_a.alias("k_a"))
     k_b = F.greatest(F.lit(1), F.least(F.col("n_b"), F.ceil(F.col("cells") / F.col("k_a")))).cast("int")
-    return grid.select("key", "k_a", k_b.alias("k_b"), (F.col("n_a") * F.col("n_b")).alias("pairs"))
+    return grid.select("key", "k_a", F.col("k_a").alias("k_b") if square else k_b.alias("k_b"))
 
 
 def _bucket(id_col: Column, k: Column) -> Column:
@@ -69,31 +71,33 @@ def block_join(
     condition: Column | None = None,
     pairs_per_cell: int = DEFAULT_PAIRS_PER_CELL,
     pairs_per_partition: int = DEFAULT_PAIRS_PER_PARTITION,
+    unordered: bool = False,
 ) -> DataFrame:
     """Inner join of ``a`` and ``b`` on ``a[a_key] == b[b_key]``, skew-spread.
 
     Column names of ``a`` and ``b`` must not overlap. ``condition`` is an extra
     predicate evaluated inside the join. Inputs should be cheap to scan
     (written tables): they are read once to size the blocks and once to join.
+    With ``unordered``, ``a`` and ``b`` are the same rows with one unique id: each
+    two rows of a block come out once, in either order, and no row with itself.
     """
     spark = a.sparkSession
     a_ids = [a_id] if isinstance(a_id, str) else list(a_id)
     b_ids = [b_id] if isinstance(b_id, str) else list(b_id)
-    # One row per block key: written once, then read for the totals and the grid.
-    grid = stage(_grid(block_sizes(a, a_key, b, b_key), pairs_per_cell), "block-grid")
-    is_hot = (F.col("k_a") > 1) | (F.col("k_b") > 1)
-    hot = grid.where(is_hot).select("key", "k_a", "k_b")
-    stats = grid.agg(F.sum("pairs").alias("pairs"), F.count(F.when(is_hot, 1)).alias("hot")).first()
-    total, hot_keys = stats["pairs"] or 0, stats["hot"]
-    parallelism = spark.sparkContext.defaultParallelism
-    partitions = max(2 * parallelism, int(math.ceil(total / pairs_per_partition)))
-
-    # Only hot blocks need a grid; every other key has one cell. Their sizes
-    # are broadcast when their number is checked to be small, so the large
-    # sides are never shuffled by block key (a hot key would land in one task).
-    hot_grid = F.broadcast(hot) if hot_keys <= MAX_BROADCAST_HOT_KEYS else hot
-    a_grid = hot_grid.select(F.col("key").alias("_ka"), F.col("k_a").alias("_a_rows"), F.col("k_b").alias("_a_cols"))
-    b_grid = hot_grid.select(F.col("key").alias("_kb"), F.col("k_a").alias("_b_rows"), F.col("k_b").alias("_b_cols"))
+    # One row per block key: written once, then read for the total and the grid.
+    sizes = stage(block_sizes(a, a_key, b, b_key).where("pairs > 0"), "block-sizes")
+    total = int(sizes.agg(F.sum("pairs")).first()[0] or 0)
+    cores = spark.sparkContext.defaultParallelism
+    partitions = min(max(2 * cores, math.ceil(total / pairs_per_partition)), MAX_PARTITIONS_PER_CORE * cores)
+    pairs_per_cell = max(pairs_per_cell, math.ceil(total / (CELLS_PER_PARTITION * partitions)))
+
+    # Only blocks larger than a cell need a grid: fewer than CELLS_PER_PARTITION * partitions of them exist.
+    grid = F.broadcast(_grid(sizes.where(F.col("pairs") > pairs_per_cell), pairs_per_cell, unordered))
+    a_grid = grid.select(F.col("key").alias("_ka"), F.col("k_a").alias("_a_rows"), F.col("k_b").alias("_a_cols"))
+    b_grid = grid.select(F.col("key").alias("_kb"), F.col("k_a").alias("_b_rows"), F.col("k_b").alias("_b_cols"))
+    # Unordered pairs need only the cells on and above the diagonal.
+    first_column = F.col("_row") if unordered else F.lit(0)
+    last_row = F.col("_col") if unordered else F.col("_b_rows") - 1
 
     a_cells = (
         a.where(F.col(a_key).isNotNull())
@@ -101,8 +105,9 @@ def block_join(
         .withColumn("_a_rows", F.coalesce("_a_rows", F.lit(1)))
         .withColumn("_a_cols", F.coalesce("_a_cols", F.lit(1)))
         .withColumn("_row", _bucket(F.struct(*a_ids), F.col("_a_rows")))
-        .withColumn("_col", F.explode(F.sequence(F.lit(0), F.col("_a_cols") - 1)))
+        .withColumn("_col", F.explode(F.sequence(first_column, F.col("_a_cols") - 1)))
         .withColumn("_cell_a", F.col("_row") * F.col("_a_cols") + F.col("_col"))
+        .withColumn("_diagonal", F.col("_row") == F.col("_col"))
         .drop("_ka", "_a_rows", "_a_cols", "_row", "_col")
         .repartition(partitions, F.col(a_key), F.col("_cell_a"))
     )
@@ -112,12 +117,14 @@ def block_join(
         .withColumn("_b_rows", F.coalesce("_b_rows", F.lit(1)))
         .withColumn("_b_cols", F.coalesce("_b_cols", F.lit(1)))
         .withColumn("_col", _bucket(F.struct(*b_ids), F.col("_b_cols")))
-        .withColumn("_row", F.explode(F.sequence(F.lit(0), F.col("_b_rows") - 1)))
+        .withColumn("_row", F.explode(F.sequence(F.lit(0), last_row)))
         .withColumn("_cell_b", F.col("_row") * F.col("_b_cols") + F.col("_col"))
         .drop("_kb", "_b_rows", "_b_cols", "_row", "_col")
         .repartition(partitions, F.col(b_key), F.col("_cell_b"))
     )
     on = (F.col(a_key) == F.col(b_key)) & (F.col("_cell_a") == F.col("_cell_b"))
+    if unordered:
+        on = on & (~F.col("_diagonal") | (F.col(a_ids[0]) < F.col(b_ids[0])))
     if condition is not None:
         on = on & condition
-    return a_cells.join(b_cells, on, "inner").drop("_cell_a", "_cell_b")
+    return a_cells.join(b_cells, on, "inner").drop("_cell_a", "_cell_b", "_diagonal")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lodgelink.functions import distances, text
 from lodgelink.functions import tree as trees
 from lodgelink.operators.blocking import block_join
+from lodgelink.operators.cleaning import one_per_pair
 from lodgelink.workspace import stage
 
 SIDE_A_PARTNER = "p1"
@@ -131,3 +132,31 @@ def block_pair_counts(listings: DataFrame) -> DataFrame:
         "share", F.when(total == 0, F.lit(0.0)).otherwise(F.col("pairs") / total)
     ).select("country", "n_a", "n_b", "pairs", "share")
 
+
+
+def city_block_counts(listings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per country: candidate pairs with and without the city in the block, and the known matches that a city block keeps.
+
+    Computed from counts only. ``pairs`` are the known matches.
+    """
+    rows = stage(listings.select(
+        "listing_id", "partner", "country", text.clean_city(F.col("city_name")).alias("city"),
+        F.expr("rank is not null and lat is not null and long is not null and country is not null").alias("linkable"),
+    ), "cities")
+    n_a, n_b = (F.count(F.when(F.col("linkable") & (F.col("partner") == p), 1)) for p in (SIDE_A_PARTNER, SIDE_B_PARTNER))
+    blocks = rows.groupBy("country", "city").agg(n_a.alias("n_a"), n_b.alias("n_b"))
+    city_pairs = F.col("n_a") * F.col("n_b")
+    counts = blocks.groupBy("country").agg(
+        (F.sum("n_a") * F.sum("n_b")).alias("country_pairs"), F.sum(city_pairs).alias("city_pairs"), F.max(city_pairs).alias("largest_block")
+    )
+    a, b = (rows.select(F.col("listing_id").alias(f"{s}_listing_id"), F.struct("country", "city").alias(s)) for s in "ab")
+    same = (F.col("a.country") == F.col("b.country")) & (F.col("a.city") == F.col("b.city"))
+    known = one_per_pair(pairs).select("a_listing_id", "b_listing_id").join(a, "a_listing_id").join(b, "b_listing_id")
+    kept = known.groupBy(F.col("a.country").alias("of")).agg(
+        F.count(F.lit(1)).alias("labelled"), F.count(F.when(same, 1)).alias("same_block")
+    )
+    labelled, same_block = (F.coalesce(c, F.lit(0)) for c in ("labelled", "same_block"))
+    return counts.join(kept, F.col("country").eqNullSafe(F.col("of")), "left").select(
+        "country", "country_pairs", "city_pairs", "largest_block", labelled.alias("labelled"), same_block.alias("same_block"),
+        (F.col("same_block") / F.col("labelled")).alias("recall"),
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelink.functions import text
+from lodgelink.workspace import stage
 
 _COORDS = "struct<lat: double, lng: double>"
 _BOX = f"struct<northeast: {_COORDS}, southwest: {_COORDS}>"
@@ -135,9 +136,15 @@ def geocode_keys_to_fetch(listings: DataFrame, responses: DataFrame) -> DataFram
     )
 
 
+def chosen_places(responses: DataFrame) -> DataFrame:
+    """``address_key, first_place_id``, written, so that Spark can split a join on a key that very many listings share."""
+    chosen = latest_geocode_response(parse_geocode_responses(responses))
+    return stage(chosen.select("address_key", "first_place_id"), "places")
+
+
 def place_ids(keys: DataFrame, responses: DataFrame) -> DataFrame:
     """Attach the chosen first place id to rows with an ``address_key``."""
-    chosen = latest_geocode_response(parse_geocode_responses(responses)).select("address_key", "first_place_id")
+    chosen = chosen_places(responses)
     return keys.join(chosen, "address_key", "left")
 
 
@@ -175,7 +182,7 @@ def pair_side_keys(clean_pairs: DataFrame) -> DataFrame:
 
 def pair_places(clean_pairs: DataFrame, responses: DataFrame) -> DataFrame:
     """``pair_id, a_country, a_place, b_place`` for every labelled pair."""
-    chosen = latest_geocode_response(parse_geocode_responses(responses)).select("address_key", "first_place_id")
+    chosen = chosen_places(responses)
     keys = pair_side_keys(clean_pairs)
     a = chosen.select(F.col("address_key").alias("a_key"), F.col("first_place_id").alias("a_place"))
     b = chosen.select(F.col("address_key").alias("b_key"), F.col("first_place_id").alias("b_place"))

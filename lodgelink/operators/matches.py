@@ -8,7 +8,10 @@ All reductions are map-side-combined aggregations keyed by listing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelink.functions import tree as trees
@@ -18,6 +21,7 @@ from lodgelink.operators.candidates import (
 )
 from lodgelink.operators.cleaning import one_per_pair
 from lodgelink.operators.graph import connected_components
+from lodgelink.workspace import stage
 
 
 def best_match_per_listing(scored_matches: DataFrame) -> DataFrame:
@@ -71,10 +75,10 @@ def partner_duplicates(listings: DataFrame, tree: trees.Tree) -> DataFrame:
     )
     a = prefixed(prepared, "a").withColumnRenamed("a_listing_id", "id_a")
     b = prefixed(prepared, "b").withColumnRenamed("b_listing_id", "id_b")
-    pairs = block_join(a, "a_block", "id_a", b, "b_block", "id_b", condition=F.col("id_a") < F.col("id_b"))
+    pairs = block_join(a, "a_block", "id_a", b, "b_block", "id_b", unordered=True)
     scored = with_features(pairs).withColumn("prediction", trees.predict(tree, feature_vector()))
     return scored.where(F.col("prediction") == 1.0).select(
-        F.col("a_partner").alias("partner"), F.col("id_a").alias("id_low"), F.col("id_b").alias("id_high")
+        F.col("a_partner").alias("partner"), F.least("id_a", "id_b").alias("id_low"), F.greatest("id_a", "id_b").alias("id_high")
     )
 
 
@@ -112,10 +116,10 @@ def match_counts_by_country(listings: DataFrame, matches: DataFrame) -> DataFram
     )
 
 
-def link_quality_vs_labels(listings: DataFrame, matches: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Recall of known matches and a precision proxy over matches that touch them."""
+def known_links(listings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``id_a, id_b`` of the known matches between current listings."""
     ids = listings.select("listing_id")
-    labelled = (
+    return (
         one_per_pair(pairs)
         .where(F.col("a_listing_id").isNotNull() & F.col("b_listing_id").isNotNull())
         .select(F.col("a_listing_id").alias("id_a"), F.col("b_listing_id").alias("id_b"))
@@ -123,6 +127,11 @@ def link_quality_vs_labels(listings: DataFrame, matches: DataFrame, pairs: DataF
         .join(ids.withColumnRenamed("listing_id", "id_a"), "id_a", "left_semi")
         .join(ids.withColumnRenamed("listing_id", "id_b"), "id_b", "left_semi")
     )
+
+
+def link_quality_vs_labels(listings: DataFrame, matches: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Recall of known matches and a precision proxy over matches that touch them."""
+    labelled = known_links(listings, pairs)
     label_ids = labelled.select(F.col("id_a").alias("i")).unionByName(labelled.select(F.col("id_b").alias("i"))).distinct()
     m = (
         matches.select("id_a", "id_b")
@@ -145,3 +154,59 @@ def link_quality_vs_labels(listings: DataFrame, matches: DataFrame, pairs: DataF
         "touching", "conflicting",
         F.when(F.col("touching") > 0, (F.col("touching") - F.col("conflicting")) / F.col("touching")).alias("precision_proxy"),
     )
+
+
+def link_quality_by_country(listings: DataFrame, matches: DataFrame, duplicates: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Recall and precision of matches per country, judged by the known matches.
+
+    Only matches that touch a listing with a known match are judged. Such a match is
+    right when it is a known one, or becomes one when listings are replaced by the
+    same partner's duplicates of them. A match counts in the country of its ``id_a``.
+    """
+    known = stage(known_links(listings, pairs), "known-links")
+    ids = known.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
+    twins = duplicates.select(F.explode(F.array(
+        F.struct(F.col("id_low").alias("id"), F.col("id_high").alias("twin")),
+        F.struct(F.col("id_high").alias("id"), F.col("id_low").alias("twin")),
+    )).alias("d")).select("d.*").join(ids, "id", "left_semi").unionByName(ids.withColumn("twin", F.col("id")))
+    twins = stage(twins, "twins")
+    a, b = (twins.select(F.col("id").alias(f"id_{s}"), F.col("twin").alias(f"twin_{s}")) for s in "ab")
+    right = known.join(a, "id_a").join(b, "id_b").select(F.col("twin_a").alias("id_a"), F.col("twin_b").alias("id_b")).distinct()
+
+    touches = [ids.select(F.col("id").alias(f"id_{s}"), F.lit(True).alias(f"known_{s}")) for s in "ab"]
+    touching = matches.select("id_a", "id_b").join(touches[0], "id_a", "left").join(touches[1], "id_b", "left").where("known_a or known_b")
+    judged = touching.join(known.withColumn("found", F.lit(1)), ["id_a", "id_b"], "left").join(
+        right.withColumn("right", F.lit(1)), ["id_a", "id_b"], "left"
+    )
+    none = F.lit(0)
+    found = F.coalesce("found", none)
+    counted = (
+        judged.select("id_a", none.alias("labelled"), found.alias("found"), F.lit(1).alias("touching"),
+                      (F.coalesce("right", none) - found).alias("via_duplicate"))
+        .union(known.select("id_a", F.lit(1), none, none, none))
+        .union(ids.select("id", none, none, none, none))
+    )
+    country = listings.select(F.col("listing_id").alias("id_a"), "country")
+    sums = counted.join(country, "id_a").groupBy("country").agg(
+        *(F.sum(c).alias(c) for c in ("labelled", "found", "touching", "via_duplicate"))
+    )
+    return sums.select(
+        "country", "labelled", "found", F.try_divide("found", "labelled").alias("recall"),
+        "touching", "via_duplicate", F.try_divide(F.col("found") + F.col("via_duplicate"), F.col("touching")).alias("precision"),
+    )
+
+
+def hotel_directory(listings: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One row per hotel: its listings, and each field from its newest listing that has a value."""
+    rows = listings.join(clusters.select("listing_id", "cluster_id"), "listing_id", "left")
+
+    def newest(value: str, *needed: str) -> Column:
+        given = reduce(and_, (F.col(c).isNotNull() for c in needed or (value,)))
+        return F.max(F.when(given, F.struct("exported_at", -F.col("listing_id"), value)))[value].alias(value)
+
+    return rows.groupBy(F.coalesce("cluster_id", "listing_id").alias("hotel_id")).agg(
+        F.sort_array(F.collect_list("listing_id")).alias("listing_ids"),
+        *(F.count(F.when(F.col("partner") == p, 1)).alias(f"{p}_listings") for p in (SIDE_A_PARTNER, SIDE_B_PARTNER)),
+        *(newest(c) for c in ("hotel_name", "country", "city_name", "rank")),
+        newest("lat", "lat", "long"), newest("long", "lat", "long"),
+    )

@@ -211,6 +211,11 @@ def blocking_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("recall", F.col("same_block") / F.col("labelled"))
 
 
+def city_blocking_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What blocking on country and city would save and lose against blocking on country."""
+    return candidates.city_block_counts(current_listings(spark, tables_dir), tables.labelled_pairs(spark, tables_dir))
+
+
 def approx_distinct_clean_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_distinct_clean_names(clean_listings(spark, tables_dir))
 
@@ -324,14 +329,16 @@ def dedupe_partner_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matches.partner_duplicates(current_listings(spark, tables_dir), _tree(spark, tables_dir))
 
 
-def match_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cur = _current(spark, tables_dir)
-    tree = _tree(spark, tables_dir)
+def _clusters(cur: DataFrame, tree: trees.Tree) -> DataFrame:
     found = stage(candidates.link_with_tree(cur, tree), "matches")
     dupes = stage(matches.partner_duplicates(cur, tree), "duplicates")
     return matches.match_clusters(found, dupes)
 
 
+def match_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _clusters(_current(spark, tables_dir), _tree(spark, tables_dir))
+
+
 def match_counts_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = _current(spark, tables_dir)
     return matches.match_counts_by_country(cur, stage(candidates.link_with_tree(cur, _tree(spark, tables_dir)), "matches"))
@@ -343,6 +350,12 @@ def link_quality_vs_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matches.link_quality_vs_labels(cur, found, tables.labelled_pairs(spark, tables_dir))
 
 
+def hotel_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both partners' current listings merged into one row per hotel."""
+    cur = _current(spark, tables_dir)
+    return matches.hotel_directory(cur, _clusters(cur, _tree(spark, tables_dir)))
+
+
 def refresh_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match table at 2026-10-01 UTC, refreshed with the versions that arrived since."""
     return linking.refresh_matches(tables.hotel_listings(spark, tables_dir), _tree(spark, tables_dir))
@@ -370,6 +383,20 @@ def link_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linking.link_listings(current_listings(spark, tables_dir), f"{run}/model", f"{run}/matches")
 
 
+def learned_link_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agreement of the learned model's links with the known matches, per country."""
+    cur = _current(spark, tables_dir)
+    duplicates = stage(matches.partner_duplicates(cur, _tree(spark, tables_dir)), "duplicates")
+    return matches.link_quality_by_country(cur, link_listings(spark, tables_dir), duplicates, tables.labelled_pairs(spark, tables_dir))
+
+
+def describe_learned_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rules of the fitted linker, with the labelled examples that reach each node."""
+    run = new_folder(spark, "fit-linker")
+    result = linking.fit_linker(tables.labelled_pairs(spark, tables_dir), f"{run}/model", f"{run}/report")
+    return modeling.describe_branches(trees.load_saved_tree(spark, result.model_path), result.split)
+
+
 def link_listings_with_place_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_folder(spark, "link-listings-places")
     responses = tables.geocode_responses(spark, tables_dir)

@@ -77,7 +77,7 @@ def start_current_listings(stream: DataFrame, table: str, checkpoint: str, avail
 def read_matches(spark: SparkSession, table: str) -> DataFrame:
     """Current match table: matches found in a batch no later than any touch of their ids."""
     found = spark.read.parquet(f"{table}/found")
-    touched = spark.read.parquet(f"{table}/touched").groupBy("listing_id").agg(F.max("batch").alias("last"))
+    touched = spark.read.parquet(f"{table}/listings/changes").groupBy("listing_id").agg(F.max("batch").alias("last"))
     ta = touched.select(F.col("listing_id").alias("id_a"), F.col("last").alias("last_a"))
     tb = touched.select(F.col("listing_id").alias("id_b"), F.col("last").alias("last_b"))
     return (
@@ -94,16 +94,15 @@ def start_link_listings(stream: DataFrame, tree: trees.Tree, table: str, checkpo
 
     Per micro-batch: the touched listings are upserted into ``table/listings``,
     then relinked against the current listings of the other partner; the batch
-    records the touched ids and the matches found for them. A match stays
+    records the matches found for them. A match stays
     current until one of its listings is touched again.
     """
     spark = stream.sparkSession
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, f"{table}/listings/changes", batch_id)
-        _write_batch(batch.select("listing_id"), f"{table}/touched", batch_id)
         current = read_current_listings(spark, f"{table}/listings")
-        touched = spark.read.parquet(f"{table}/touched/batch={batch_id}")
+        touched = spark.read.parquet(f"{table}/listings/changes/batch={batch_id}").select("listing_id")
         _write_batch(relink_changed(current, touched, tree), f"{table}/found", batch_id)
 
     writer = latest_version_updates(stream).writeStream.outputMode("update").foreachBatch(refresh)
