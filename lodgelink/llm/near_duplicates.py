@@ -34,7 +34,7 @@ COORDINATES, MATCHES = 64, 35
 #: Pairs whose texts are held together to compare them, on average.
 CELL_PAIRS = 4_000
 
-#: n sets near the same one form sqrt(n) / BLOCK_FACTOR blocks, so the pairs of their blocks grow with n, not its square.
+#: n sets that nearness connects form sqrt(n) / BLOCK_FACTOR blocks, so the pairs of their blocks grow with n, not its square.
 BLOCK_FACTOR = 4
 
 #: Words of a shingle, and the least similarity of a link as a percentage.
@@ -131,30 +131,30 @@ def _common(left: Column, right: Column) -> Column:
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """``token, id``: each set under its rarest tokens that others have too."""
+    """``token, id, home``: each set under its rarest tokens that others have too, in its own class of sizes (home) and the next."""
     tokens = sets.select("id", F.posexplode("signature").alias("at", "value")).select("id", F.xxhash64("at", "value").alias("token"))
     shared = stage(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "tokens")
     own = tokens.join(shared, "token").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("own"))
     prefix = F.slice("own", 1, F.size("own") - MATCHES + 1)
     posted = own.where(F.size("own") >= MATCHES).select("id", F.explode(prefix["token"]).alias("token"))
-    # Similar sets have similar sizes: they fall into the same class of sizes or the next.
+    # Similar sets have similar sizes: they fall into the same class of sizes or the next, so one of them is at home where they meet.
     size = F.floor(F.log("n_shingles") / -math.log(PERCENT / 100) + 1e-6)
-    sizes = sets.select("id", F.explode(F.array(size, size + 1)).alias("size"))
-    return posted.join(sizes, "id").select("id", F.xxhash64("token", "size").alias("token"))
+    sizes = sets.select("id", F.explode(F.create_map(size, F.lit(True), size + 1, F.lit(False))).alias("size", "home"))
+    return posted.join(sizes, "id").select("id", F.xxhash64("token", "size").alias("token"), "home")
 
 
 def _blocks(ids: DataFrame, near: DataFrame, links: DataFrame) -> DataFrame:
-    """``id, component, block``: sets near the same one share blocks, those linked with it apart from the others."""
+    """``id, component, block``: sets that nearness leads to share blocks, those linked with the smallest apart from the others."""
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "id")
-    linked = links.select(F.col("b").alias("id"), F.lit(True).alias("linked"))
-    centred = ids.join(near, "id", "left").join(linked, "id", "left").join(groups, "id", "left")
-    centred = stage(centred.select("id", *(
-        F.coalesce(c, other).alias(c) for c, other in (("component", F.col("id")), ("a", F.col("id")), ("linked", F.lit(False)))
-    )), "centred")
-    parts = centred.groupBy("a", "linked").agg(F.ceil(F.sqrt(F.count(F.lit(1))) / BLOCK_FACTOR).alias("parts"))
+    around = connected_components(near, "a", "id").select(F.col("node").alias("id"), F.col("component").alias("around"))
+    centred = ids.join(around, "id", "left").join(groups, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component"), F.coalesce("around", "id").alias("around")
+    ).withColumn("linked", F.col("component") == F.col("around"))
+    centred = stage(centred, "centred")
+    parts = centred.groupBy("around", "linked").agg(F.ceil(F.sqrt(F.count(F.lit(1))) / BLOCK_FACTOR).alias("parts"))
     part = F.pmod(F.xxhash64("id"), F.col("parts"))
-    block = F.xxhash64("a", "linked", part).alias("block")
-    return stage(centred.join(parts, ["a", "linked"]).select("id", "component", block), "members")
+    block = F.xxhash64("around", "linked", part).alias("block")
+    return stage(centred.join(parts, ["around", "linked"]).select("id", "component", block), "members")
 
 
 def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -191,15 +191,15 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     alone = texts.select(F.col("id").alias("block"), "id", F.col("id").alias("component"), "text")
     links = _links(near.select("a", F.col("id").alias("b"), F.lit(1).alias("n")), alone)
 
-    # Then all other sets that meet and are not yet connected, in blocks of those near the same set.
+    # Then all other sets that meet and are not yet connected, in blocks of those that nearness connects.
     members = _blocks(postings.select("id").distinct(), near, links)
     placed = postings.join(members, "id").groupBy("token", "block").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
+        F.min("component").alias("low"), F.max("component").alias("high"), F.max("home").alias("home")
     )
     placed = stage(placed, "placed")
-    other = placed.select("token", F.col("block").alias("b"), F.col("low").alias("low_b"), F.col("high").alias("high_b"))
+    other = placed.select("token", *(F.col(c).alias(to) for c, to in (("block", "b"), ("low", "low_b"), ("high", "high_b"), ("home", "home_b"))))
     met = placed.withColumnRenamed("block", "a").join(other, "token").where(
-        (F.col("a") <= F.col("b")) & (F.least("low", "low_b") < F.greatest("high", "high_b"))
+        (F.col("a") <= F.col("b")) & (F.col("home") | F.col("home_b")) & (F.least("low", "low_b") < F.greatest("high", "high_b"))
     ).select("a", "b").distinct()
     signed = stage(
         members.join(sets, "id").groupBy("block").agg(F.collect_list(F.struct("component", "signature")).alias("of")), "blocks"
