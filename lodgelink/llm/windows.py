@@ -8,6 +8,11 @@ packed string to the bucket that the minimiser names, so a window costs a few
 tokens of traffic and not its whole length. All copies of a window meet in one
 bucket, where they are ordered and compared token by token.
 
+A short line that many documents have, each with other text around it, gives many
+different windows one minimiser. Such frequent minimisers are found on a sample, and
+their windows are dealt by a minimiser of longer runs, which reach beyond the line; if
+that is frequent too, by one of still longer runs, at last by the whole window.
+
 Before anything travels, each task settles the repeats among the documents it has
 at hand and sends only the first copy of each minimiser and window. A passage that
 a third of the corpus shares therefore reaches its bucket once per chunk of
@@ -27,12 +32,17 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgelink.workspace import stage
+
 #: Bytes of documents whose repeats are settled together before the shuffle. A longer document is a chunk of its own.
 CHUNK_BYTES = 1_000_000
 
 #: Bytes of documents for each bucket.
 BUCKET_BYTES = 2_000_000
 
+#: One document of so many is looked at to find frequent minimisers.
+SAMPLED = 64
+
 _ODD = 0x9E3779B97F4A7C15
 _MASK = 2**64 - 1
 
@@ -221,19 +231,46 @@ def _spans(runs: _Runs, run_of: np.ndarray, removed: np.ndarray, length: int, sc
     return pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
-def _minimised(tokens: Tokens, starts: np.ndarray, run_of: np.ndarray, length: int, kind: Kind) -> _Blocks:
+def _minimised(tokens: Tokens, starts: np.ndarray, run_of: np.ndarray, length: int, width: int) -> _Blocks:
+    """The windows at ``starts`` by their smallest hash of ``width`` tokens."""
     if not len(starts):
         return _Blocks(np.empty(0, np.uint64), starts, starts)
-    hashes = rolling(tokens.hashes[tokens.codes], kind.minimiser)
-    smallest = _smallest(hashes, length - kind.minimiser + 1)[starts]
+    edge = np.zeros(len(tokens.codes) + 1, np.int32)
+    edge[starts] += 1
+    edge[starts + length] -= 1
+    covered = np.cumsum(edge[:-1]) > 0
+    at = (np.cumsum(covered) - 1)[starts]
+    hashes = rolling(tokens.hashes[tokens.codes[covered]], width)
+    smallest = _smallest(hashes, length - width + 1)[at]
     breaks = np.ones(len(starts), bool)
     # A window that starts with its minimiser is the last one with it, even if an equal one follows.
-    breaks[1:] = (np.diff(starts) > 1) | (smallest == hashes[starts])[:-1] | (smallest[1:] != smallest[:-1])
+    breaks[1:] = (np.diff(starts) > 1) | (smallest == hashes[at])[:-1] | (smallest[1:] != smallest[:-1])
     breaks[1:] |= np.diff(run_of[starts]) > 0
     first = np.flatnonzero(breaks)
     return _Blocks(smallest[first], starts[first], starts[np.append(first[1:], len(starts)) - 1])
 
 
+def _widths(kind: Kind, length: int) -> list[int]:
+    """Tokens hashed together for a minimiser, from the usual number up to a whole window."""
+    widths = [kind.minimiser]
+    while widths[-1] < length:
+        widths.append(length - (length - widths[-1]) // 2)
+    return widths
+
+
+def _dealt(
+    tokens: Tokens, starts: np.ndarray, run_of: np.ndarray, length: int, kind: Kind, frequent: np.ndarray
+) -> Iterator[_Blocks]:
+    """The windows at ``starts`` by their first minimiser that is not frequent, one width after the other."""
+    for width in _widths(kind, length):
+        blocks = _minimised(tokens, starts, run_of, length, width)
+        crowded = np.isin(blocks.minimiser, frequent) & (width < length)
+        yield blocks.where(~crowded)
+        if not crowded.any():
+            return
+        starts = blocks.where(crowded).starts()
+
+
 def _by_bucket(minimisers: np.ndarray, n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each bucket that the minimisers name, with their indexes."""
     bucket = (_mix(minimisers) % np.uint64(n_buckets)).astype(np.int64)
@@ -243,9 +280,11 @@ def _by_bucket(minimisers: np.ndarray, n_buckets: int) -> Iterator[tuple[int, np
         yield int(bucket[group[0]]), group
 
 
-def _pack(tokens: Tokens, runs: _Runs, run_of: np.ndarray, sent: np.ndarray, length: int, kind: Kind, n_buckets: int) -> Iterator[tuple[int, bytes]]:
+def _pack(
+    tokens: Tokens, runs: _Runs, run_of: np.ndarray, sent: np.ndarray, length: int, kind: Kind, n_buckets: int, frequent: np.ndarray
+) -> Iterator[tuple[int, bytes]]:
     """Windows as strings of tokens; strings of a bucket go together."""
-    minimisers, start, last = _minimised(tokens, sent, run_of, length, kind)
+    minimisers, start, last = map(np.concatenate, zip(*_dealt(tokens, sent, run_of, length, kind, frequent)))
     end = last + length
     run, offset = run_of[start], np.cumsum(runs.n_tokens) - runs.n_tokens
     places = np.stack([runs.key[run], runs.copy[run], runs.start[run] + start - offset[run], end - start])
@@ -307,7 +346,7 @@ def _shared_minimisers(rows: DataFrame, kind: Kind, length: int, n_buckets: int)
         for batch in batches:
             for part, texts in _chunks(batch, batch["text"].to_pylist()):
                 tokens, runs, run_of, starts = _read_chunk(part, texts, kind, length)
-                minimisers, first, _ = _minimised(tokens, starts, run_of, length, kind)
+                minimisers, first, _ = _minimised(tokens, starts, run_of, length, kind.minimiser)
                 copies = runs.copy[run_of[first]]
                 distinct, head, which, n = np.unique(minimisers, return_index=True, return_inverse=True, return_counts=True)
                 here = n[which] > 1
@@ -350,8 +389,36 @@ def _shared_minimisers(rows: DataFrame, kind: Kind, length: int, n_buckets: int)
     return found.groupBy("copy").agg(F.collect_list("minimisers").alias("minimisers"))
 
 
-def _repeated_spans(rows: DataFrame, kind: Kind, length: int, all_copies: bool, n_buckets: int) -> DataFrame:
+def _frequent_minimisers(rows: DataFrame, kind: Kind, length: int, most: int) -> np.ndarray:
+    """Minimisers of every width whose different windows have more than about ``most`` bytes."""
+    sample = stage(rows.where(F.pmod("copy", F.lit(SAMPLED)) == 0), "sample")
+    frequent = np.empty(0, np.uint64)
+    for depth in range(len(_widths(kind, length)) - 1):
+
+        def weigh(batches: Iterator[pa.RecordBatch], depth=depth, frequent=frequent) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part, texts in _chunks(batch, batch["text"].to_pylist()):
+                    tokens, _, run_of, starts = _read_chunk(part, texts, kind, length)
+                    for blocks in list(_dealt(tokens, starts, run_of, length, kind, frequent))[depth:]:
+                        strings = [tokens.cut(a, b + length) for a, b in zip(blocks.first.tolist(), blocks.last.tolist())]
+                        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64, len(strings))
+                        sizes = np.fromiter(map(len, strings), np.int64, len(strings))
+                        columns = [blocks.minimiser.view(np.int64), hashes.view(np.int64), sizes]
+                        yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["minimiser", "string", "size"])
+
+        # Equal strings count once: they are merged before they travel.
+        strings = sample.mapInArrow(weigh, "minimiser long, string long, size long").distinct()
+        heavy = strings.groupBy("minimiser").agg(F.sum("size").alias("size")).where(F.col("size") * SAMPLED > most)
+        found = [r.minimiser for r in heavy.select("minimiser").collect()]  # bounded by the bytes of the corpus over ``most``
+        if not found:
+            break
+        frequent = np.append(frequent, np.array(found, np.int64).view(np.uint64))
+    return frequent
+
+
+def _repeated_spans(rows: DataFrame, kind: Kind, length: int, all_copies: bool, n_buckets: int, frequent: np.ndarray) -> DataFrame:
     """Spans of tokens to remove (``key, copy, start, end``) for rows with ``text`` and shared ``minimisers``."""
+    crowded = rows.sparkSession.sparkContext.broadcast(frequent)
     names = "bucket long, packed binary, key long, copy long, start long, end long"
     schema = pa.schema([(n.split()[0], pa.binary() if "binary" in n else pa.int64()) for n in names.split(", ")])
 
@@ -364,12 +431,12 @@ def _repeated_spans(rows: DataFrame, kind: Kind, length: int, all_copies: bool,
 
     def send_chunk(part: pa.RecordBatch, texts: list[bytes], shared: np.ndarray) -> Iterator[pa.RecordBatch]:
         tokens, runs, run_of, starts = _read_chunk(part, texts, kind, length)
-        blocks = _minimised(tokens, starts, run_of, length, kind)
+        blocks = _minimised(tokens, starts, run_of, length, kind.minimiser)
         blocks = blocks.where(np.isin(blocks.minimiser, shared))
         sent, removed = _settle(tokens, runs, run_of, blocks, length, kind.digit, all_copies)
         if len(removed):
             yield _spans(runs, run_of, removed, length, schema)
-        packed = list(_pack(tokens, runs, run_of, sent, length, kind, n_buckets))
+        packed = list(_pack(tokens, runs, run_of, sent, length, kind, n_buckets, crowded.value))
         if packed:
             buckets, blobs = zip(*packed)
             nothing = pa.nulls(len(blobs), pa.int64())
@@ -395,7 +462,7 @@ def _repeated_spans(rows: DataFrame, kind: Kind, length: int, all_copies: bool,
             tokens, runs = _unpack(blobs, kind)
             run_of = np.repeat(np.arange(len(runs.key)), runs.n_tokens)
             starts = _whole(np.arange(len(run_of) - length + 1), runs, run_of, length)
-            blocks = _minimised(tokens, starts, run_of, length, kind)
+            blocks = _minimised(tokens, starts, run_of, length, kind.minimiser)
             _, removed = _settle(tokens, runs, run_of, blocks, length, kind.digit, all_copies)
             if len(removed):
                 yield _spans(runs, run_of, removed, length, schema)
@@ -417,14 +484,16 @@ def remove_repeats(docs: DataFrame, key: str, text: str, kind: Kind, length: int
     whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
     rows = docs.select(whole.alias("doc"), order.alias("key"), F.xxhash64(order, value).alias("copy"))
     inner = F.col(f"doc.`{text}`").cast("binary").alias("text")
-    n_buckets = (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BUCKET_BYTES + 1
+    n_bytes = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    n_buckets = n_bytes // BUCKET_BYTES + 1
 
-    shared = _shared_minimisers(
-        docs.select(order.alias("key"), F.xxhash64(order, value).alias("copy"), value.alias("text")), kind, length, n_buckets
-    )
+    texts = docs.select(order.alias("key"), F.xxhash64(order, value).alias("copy"), value.alias("text"))
+    # The second bound keeps the frequent minimisers of a very large corpus to a few million.
+    frequent = _frequent_minimisers(texts, kind, length, max(BUCKET_BYTES // 4, n_bytes // 1_000_000))
+    shared = _shared_minimisers(texts, kind, length, n_buckets)
     # Both joins read the documents dealt by ``copy``; Spark deals them once.
     concerned = rows.join(shared, "copy").select("doc", "key", "copy", inner, "minimisers")
-    spans = _repeated_spans(concerned, kind, length, all_copies, n_buckets)
+    spans = _repeated_spans(concerned, kind, length, all_copies, n_buckets, frequent)
     by_doc = spans.groupBy("copy").agg(F.collect_list(F.struct("key", "start", "end")).alias("spans"))
     own = F.filter("spans", lambda s: s["key"] == F.col("key"))
     joined = rows.join(by_doc, "copy", "left").select("doc", inner, own["start"].alias("start"), own["end"].alias("end"))

@@ -49,6 +49,7 @@ def _found(frame):
 def sizes(request, monkeypatch):
     """Once as it is, once with so small chunks and buckets that most repeats meet after the shuffle."""
     if request.param:
+        monkeypatch.setattr(windows, "SAMPLED", 1)
         monkeypatch.setattr(windows, "CHUNK_BYTES", request.param)
         monkeypatch.setattr(windows, "BUCKET_BYTES", request.param)
 
@@ -67,6 +68,29 @@ def test_bytes(spark, sizes):
     assert _found(remove_repeated_bytes(docs, length=40)) == sorted(_brute(rows, split, 40, True, b""))
 
 
+@pytest.mark.parametrize("line", [9, 19])
+def test_a_common_line_does_not_fill_one_bucket(spark, monkeypatch, line):
+    """Made up for the test: one line in every text, with other words around it; each text stands twice."""
+    rng = random.Random(line)
+    some = lambda n: " ".join(f"w{rng.random()}" for _ in range(n))
+    common = some(line)
+    texts = [f"{some(25)} {common} {some(25)}" for _ in range(600)]
+    rows = list(enumerate(texts + texts))
+    unpack = windows._unpack
+
+    def small(blobs, kind):
+        tokens, found = unpack(blobs, kind)
+        assert len(set(found.key.tolist())) < 300, "a quarter of the texts in one bucket"
+        return tokens, found
+
+    monkeypatch.setattr(windows, "_unpack", small)
+    monkeypatch.setattr(windows, "SAMPLED", 1)
+    monkeypatch.setattr(windows, "BUCKET_BYTES", 20_000)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    found = {r.doc.doc_id: r.n_removed for r in remove_repeated_passages(docs).collect()}
+    assert found == {i: 0 if i < 600 else 50 + line for i, _ in rows}
+
+
 def test_rows_repeated_entirely_do_not_remove_each_other(spark):
     text = " ".join(f"n{i}" for i in range(100))
     docs = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")
