@@ -88,9 +88,12 @@ def fit_quality(labelled: DataFrame, max_rows: int = 10_000, rounds: int = 8) ->
     """Learn from rows with ``text`` and ``good`` (boolean); rows with a null label are left out.
 
     The n-gram counts cover all labelled rows. The support vectors are fitted on
-    about ``max_rows`` of them, chosen by a hash of the text.
+    ``max_rows`` of them, or all if there are fewer: those with the smallest hash of
+    all columns. Other columns, such as a key, tell rows with the same text apart, so
+    that null and repeated texts keep their share.
     """
-    labelled = labelled.where("good is not null").select("text", "good")
+    draw = F.xxhash64(*(F.col(f"`{c}`") for c in labelled.columns))
+    labelled = labelled.where("good is not null").select("text", "good", draw.alias("draw"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, 2**BITS), np.int64)
@@ -103,7 +106,8 @@ def fit_quality(labelled: DataFrame, max_rows: int = 10_000, rounds: int = 8) ->
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [features(t.as_py()).astype(np.int32).tobytes() for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["good"], pa.array(found, pa.binary())], names=["good", "features"])
+            columns = [batch["draw"], batch["good"], pa.array(found, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["draw", "good", "features"])
 
     counts = labelled.mapInArrow(count, "feature long, bad long, good long").groupBy("feature").agg(F.sum("bad"), F.sum("good"))
     bad, good = np.ones(2**BITS), np.ones(2**BITS)
@@ -111,9 +115,13 @@ def fit_quality(labelled: DataFrame, max_rows: int = 10_000, rounds: int = 8) ->
         bad[feature] += n_bad
         good[feature] += n_good
     ratios = np.log(good / good.sum()) - np.log(bad / bad.sum())
-    share = min(1.0, max_rows / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = chosen.mapInArrow(vectors, "good boolean, features binary").collect()  # bounded by max_rows
+    # Only rows up to the part of the hashes that completes max_rows are worth their features.
+    part = F.shiftright("draw", 48)
+    sizes = sorted(tuple(r) for r in labelled.groupBy(part.alias("part")).count().collect())  # at most 2^16 rows
+    reached = np.cumsum([n for _, n in sizes])
+    last = sizes[min(int(np.searchsorted(reached, max_rows)), len(sizes) - 1)][0] if sizes else 0
+    chosen = labelled.where(part <= last).mapInArrow(vectors, "draw long, good boolean, features binary")
+    sample = chosen.orderBy("draw", "good", "features").limit(max_rows).collect()
     rows = [np.frombuffer(r.features, np.int32) for r in sample]
     return QualityModel(ratios, *_descend(rows, np.array([r.good for r in sample], bool), ratios, rounds))
 

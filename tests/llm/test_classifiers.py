@@ -33,6 +33,21 @@ def test_odd_rows_get_defined_answers(spark):
     assert len(scored) == 5 and all(0 <= r.score <= 1 for r in scored)
 
 
+def test_quality_fit_takes_its_rows_evenly(spark, monkeypatch):
+    """Made up for the test: half of the labelled texts are null, a quarter are copies of one text."""
+    texts = [None, "the same text", None, "word {}"]
+    rows = [(i, t and t.format(i), i % 3 == 0) for i, t in enumerate(texts * 500)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    fitted, descend = [], quality._descend
+    monkeypatch.setattr(quality, "_descend", lambda found, *rest: fitted.append(found) or descend(found, *rest))
+    for size in (400, 5000):
+        quality.fit_quality(labelled, max_rows=size)
+    copies = quality.features("the same text").tolist()
+    assert [len(f) for f in fitted] == [400, 2000]
+    assert 160 < sum(len(r) == 0 for r in fitted[0]) < 240
+    assert 70 < sum(r.tolist() == copies for r in fitted[0]) < 130
+
+
 def test_models_without_rows(spark):
     none = spark.createDataFrame([], "text string, lang string, good boolean")
     docs = spark.createDataFrame([("some text",)], "text string")
