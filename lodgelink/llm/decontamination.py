@@ -113,9 +113,11 @@ def find_contamination(
         whole, F.col(text).alias("text"), zero.alias("n_words"), zero.alias("n_hit"), none.alias("spans"),
         F.array().cast("array<string>").alias("items"),
     )
-    n_blocks = (items.agg(F.sum(F.octet_length(item_text))).first()[0] or 0) // BLOCK_BYTES + 1
     item_id = F.coalesce(F.col(item).cast("string"), F.lit("null")).alias("item")
-    dealt = items.select(item_id, F.col(item_text).alias("text"), F.pmod(F.xxhash64(item_id), F.lit(n_blocks)).alias("block"))
+    single = items.select(item_id, F.col(item_text).alias("text")).distinct()
+    n_blocks = (single.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    # By id and text, so that many texts under one id fall into different blocks.
+    dealt = single.withColumn("block", F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)))
     for block in range(n_blocks):
         index = WindowIndex([tuple(r) for r in dealt.where(F.col("block") == block).select("item", "text").collect()], length)
         index.order_by(_word_counts(docs.select(F.col(text).alias("text")), index))

@@ -45,6 +45,24 @@ def test_matches_brute_force(spark, monkeypatch):
         assert all(r.n_hit == sum(s.end - s.start for s in r.spans) for r in result)
 
 
+def test_many_texts_under_one_id_are_searched_in_several_blocks(spark, monkeypatch):
+    """Made up for the test: all items have a null id, and each stands three times."""
+    texts = [" ".join(f"w{i}x{j}" for j in range(20)) for i in range(60)]
+    items = spark.createDataFrame([(None, t) for t in texts * 3], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"before {t} after") for i, t in enumerate(texts)], "doc_id long, text string")
+    sizes, build = [], decontamination.WindowIndex.__init__
+
+    def weighed(self, rows, length):
+        sizes.append(sum(len(text) for _, text in rows))
+        build(self, rows, length)
+
+    monkeypatch.setattr(decontamination.WindowIndex, "__init__", weighed)
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 2_000)
+    found = find_contamination(docs, items).collect()
+    assert [(r.n_hit, r["items"]) for r in found] == [(20, ["null"])] * 60
+    assert sum(sizes) == sum(map(len, texts)) and max(sizes) < 2 * 2_000
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b")], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert [r.n_hit for r in find_contamination(docs, items).collect()] == [0]
