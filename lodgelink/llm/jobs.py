@@ -16,8 +16,14 @@ from lodgelink.llm import (
     repeated_passages,
     sharding,
     token_counts,
+    token_files,
+    word_pieces,
 )
 from lodgelink.sources.tables import read_table
+from lodgelink.workspace import new_folder, stage
+
+#: The id that closes a document in token files.
+END = 2
 
 #: Documents that score lower are of poor quality.
 GOOD_SCORE = 0.3
@@ -120,3 +126,16 @@ def repeated_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return left.select(
         "doc.doc_id", F.col("n_tokens").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files and read back where each document starts and its checksum."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    tokens = stage(word_pieces.encode_words(docs, word_pieces.read_tokenizer(), END), "token-ids")
+    path = new_folder(spark, "token-files")
+    token_files.write_token_files(tokens, path)
+    ids = F.col("token_ids")
+    return token_files.read_token_files(spark, path).select(
+        F.col("key").alias("doc_id"), "start", F.try_divide(F.octet_length(ids), F.lit(4)).cast("long").alias("n_tokens"),
+        F.crc32(ids).alias("ids_crc32"),
+    )
