@@ -10,6 +10,7 @@ from lodgelink.llm import (
     decontamination,
     exact_dedup,
     language,
+    lexical_search,
     near_duplicates,
     quality,
     repeated_bytes,
@@ -139,3 +140,9 @@ def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("key").alias("doc_id"), "start", F.try_divide(F.octet_length(ids), F.lit(4)).cast("long").alias("n_tokens"),
         F.crc32(ids).alias("ids_crc32"),
     )
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    found = lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")

@@ -194,6 +194,8 @@ def read_token_files(spark: SparkSession, path: str, places: tuple[int, int] | N
                 wanted = np.arange(len(sizes))
                 if places:
                     wanted = np.flatnonzero((sizes > 0) & (start + ends > places[0]) & (start + ends - sizes < places[1]))
+                if not len(wanted):
+                    continue
                 low, high = int((ends - sizes)[wanted[0]]), int(ends[wanted[-1]])
                 marks = range(low // MARK, -(-high // MARK))
                 total = int(ends[-1])
