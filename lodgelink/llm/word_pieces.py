@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import functools
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,7 +38,7 @@ class WordEncoder:
             if self._held > MEMORY:
                 self._ids, self._held, new = {}, 0, list(set(words))
             found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self._ids.update((word, np.array(of.ids, "<u4").tobytes()) for word, of in zip(new, found))
+            self._ids.update((word, array("I", of.ids).tobytes()) for word, of in zip(new, found))
             self._held += sum(map(len, new))
         return b"".join(map(self._ids.__getitem__, words))
 
