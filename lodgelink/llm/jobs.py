@@ -26,6 +26,9 @@ from lodgelink.workspace import new_folder, stage
 #: The id that closes a document in token files.
 END = 2
 
+#: Labelled documents that the quality model learns from, at most.
+LABELLED_ROWS = 50_000
+
 #: Documents that score lower are of poor quality.
 GOOD_SCORE = 0.3
 
@@ -99,9 +102,14 @@ def line_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> quality.QualityModel:
-    """Learned from the labels of four fifths of the documents."""
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
-    return quality.fit_quality(docs.select("doc_id", "text").where(~_held_out(5, 0)).join(labels, "doc_id"))
+    """Learned from the labels of four fifths of the documents, or ``LABELLED_ROWS`` of them drawn by the hash of their id.
+
+    The draw comes before the join, so only the texts that the model learns from move.
+    """
+    labels = read_table(spark, tables_dir, "labels").where("quality is not null").where(~_held_out(5, 0))
+    labels = labels.select("doc_id", (F.col("quality") == 1).alias("good"))
+    drawn = F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(LABELLED_ROWS))
+    return quality.fit_quality(stage(docs.select("doc_id", "text").join(drawn, "doc_id"), "labelled"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
