@@ -31,6 +31,9 @@ from lodgelink.workspace import stage
 #: similarity 0.75 has fewer with a probability of about 1 in 10,000, one of 0.8 of 1 in a million.
 COORDINATES, MATCHES = 64, 35
 
+#: Common coordinates that put two sets into the same neighbourhood, whose members share blocks.
+NEIGHBOURS = 16
+
 #: Pairs whose texts are held together to compare them, on average.
 CELL_PAIRS = 4_000
 
@@ -185,14 +188,14 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     meetings = postings.join(centres, "token").where("a < id").groupBy("id", "a").agg(F.count(F.lit(1)).alias("n"))
     likely = meetings.groupBy("id").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a"))
     left, right = (sets.select(F.col("id").alias(c), F.col("signature").alias(f"of_{c}")) for c in ("a", "id"))
-    near = stage(
-        likely.join(left, "a").join(right, "id").where(_common(F.col("of_a"), F.col("of_id")) >= MATCHES).select("a", "id"), "near"
-    )
+    common = _common(F.col("of_a"), F.col("of_id"))
+    around = stage(likely.join(left, "a").join(right, "id").select("a", "id", common.alias("common")).where(F.col("common") >= NEIGHBOURS), "near")
+    near = around.where(F.col("common") >= MATCHES)
     alone = texts.select(F.col("id").alias("block"), "id", F.col("id").alias("component"), "text")
     links = _links(near.select("a", F.col("id").alias("b"), F.lit(1).alias("n")), alone)
 
     # Then all other sets that meet and are not yet connected, in blocks of those that nearness connects.
-    members = _blocks(postings.select("id").distinct(), near, links)
+    members = _blocks(postings.select("id").distinct(), around, links)
     placed = postings.join(members, "id").groupBy("token", "block").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.max("home").alias("home")
     )
