@@ -16,6 +16,7 @@ Routing rules, shared by node tables and models saved by Spark ML:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -120,6 +121,20 @@ def load_saved_tree(spark, model_path: str) -> Tree:
     return load_tree(nodes, learned=True)
 
 
+def reach(tree: Tree, feature: int, prediction: float = 1.0) -> float:
+    """The largest value of a feature with which rows can get ``prediction``; infinite if no split bounds it."""
+
+    def largest(node_id: int, bound: float) -> float:
+        node = tree.nodes[node_id]
+        if node.is_leaf:
+            return bound if node.prediction == prediction else -math.inf
+        splits = node.continuous and node.feature == feature
+        left = min(bound, node.values[0]) if splits else bound
+        return max(largest(node.left, left), largest(node.right, bound))
+
+    return largest(tree.root, math.inf)
+
+
 def _goes_left(node: Node, features: Sequence[Column]) -> Column:
     v = features[node.feature]
     if node.continuous:

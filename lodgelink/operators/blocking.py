@@ -33,6 +33,7 @@ from lodgelink.workspace import stage
 
 DEFAULT_PAIRS_PER_CELL = 250_000
 DEFAULT_PAIRS_PER_PARTITION = 1_000_000
+ROWS_PER_PARTITION = 1_000_000
 # Partitions per core, at most, and cells in a partition's share of the pairs.
 MAX_PARTITIONS_PER_CORE = 16
 CELLS_PER_PARTITION = 4
@@ -86,9 +87,9 @@ def block_join(
     b_ids = [b_id] if isinstance(b_id, str) else list(b_id)
     # One row per block key: written once, then read for the total and the grid.
     sizes = stage(block_sizes(a, a_key, b, b_key).where("pairs > 0"), "block-sizes")
-    total = int(sizes.agg(F.sum("pairs")).first()[0] or 0)
+    total, rows = (int(n or 0) for n in sizes.agg(F.sum("pairs"), F.sum(F.col("n_a") + F.col("n_b"))).first())
     cores = spark.sparkContext.defaultParallelism
-    partitions = min(max(2 * cores, math.ceil(total / pairs_per_partition)), MAX_PARTITIONS_PER_CORE * cores)
+    partitions = min(max(2 * cores, math.ceil(total / pairs_per_partition), math.ceil(rows / ROWS_PER_PARTITION)), MAX_PARTITIONS_PER_CORE * cores)
     pairs_per_cell = max(pairs_per_cell, math.ceil(total / (CELLS_PER_PARTITION * partitions)))
 
     # Only blocks larger than a cell need a grid: fewer than CELLS_PER_PARTITION * partitions of them exist.

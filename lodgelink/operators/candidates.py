@@ -9,6 +9,7 @@ and written once, then blocked with the skew-spreading join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -86,16 +87,64 @@ def candidate_features(listings: DataFrame) -> DataFrame:
     return pairs.select("id_a", "id_b", *distances.FEATURES)
 
 
-def scored_candidates(listings: DataFrame, tree: trees.Tree) -> DataFrame:
-    pairs = with_features(candidate_pairs(prepared_listings(listings)))
-    return pairs.select("id_a", "id_b", *distances.FEATURES).withColumn(
-        "prediction", trees.predict(tree, feature_vector())
+def nearby_pairs(a: DataFrame, b: DataFrame, reach: float, condition: Column, ids: tuple[list[str], list[str]],
+                 same_country: bool) -> DataFrame:
+    """Pairs of both sides at most ``reach`` degrees apart that meet ``condition``.
+
+    Side a stands in the cell of a grid that holds its coordinates, side b in that cell
+    and the eight around it, so the work follows the listings of a place, not of a country.
+    """
+    size = max(reach * (1 + 1e-9), 1e-9)
+    x, y = ((F.floor(F.col(c) / size) for c in of) for of in (("a_lat", "b_lat"), ("a_long", "b_long")))
+    (a_x, b_x), (a_y, b_y) = x, y
+    steps = F.explode(F.array(*(F.struct(F.lit(i).alias("x"), F.lit(j).alias("y")) for i in (-1, 0, 1) for j in (-1, 0, 1))))
+    key = lambda side, *cell: F.struct(*([F.col(f"{side}_country").alias("country")] if same_country else []), *cell)
+    if same_country:
+        a, b = a.where("a_country is not null"), b.where("b_country is not null")
+    a = a.withColumn("a_cell", key("a", a_x.alias("x"), a_y.alias("y")))
+    b = b.withColumn("step", steps).withColumn("b_cell", key("b", (b_x + F.col("step.x")).alias("x"), (b_y + F.col("step.y")).alias("y")))
+    close = feature_columns()["geo_dist"] <= reach
+    return block_join(a, "a_cell", ids[0], b, "b_cell", ids[1], condition=close & condition).drop("a_cell", "b_cell", "step")
+
+
+def accepted_pairs(a: DataFrame, b: DataFrame, tree: trees.Tree, condition: Column | None = None,
+                   ids: tuple[list[str], list[str]] = (["id_a"], ["id_b"])) -> DataFrame:
+    """Same-country pairs that the tree accepts, with both sides and their features.
+
+    Where the tree accepts no pair beyond some geographic distance, only pairs within it
+    are formed; otherwise every pair of a country is. ``ids`` tell the rows of a side apart.
+    """
+    condition = F.lit(True) if condition is None else condition
+    reach = trees.reach(tree, distances.FEATURES.index("geo_dist"))
+    if reach == math.inf:
+        pairs = block_join(a, "a_country", ids[0], b, "b_country", ids[1], condition=condition)
+    else:
+        pairs = nearby_pairs(a, b, reach, condition, ids, same_country=True)
+    return with_features(pairs).where(trees.predict(tree, feature_vector()) == 1.0)
+
+
+def matches_across_countries(listings: DataFrame, tree: trees.Tree) -> DataFrame:
+    """Pairs that the tree accepts although their countries differ or are missing.
+
+    ``id_a, id_b, country_a, country_b, name_dist, geo_dist``. Countries are compared
+    exactly, and a missing one differs from all. The tree must bound the geographic
+    distance of what it accepts: without such a bound every listing would have to meet
+    every other.
+    """
+    reach = trees.reach(tree, distances.FEATURES.index("geo_dist"))
+    if reach == math.inf:
+        raise ValueError("the tree accepts pairs at any geographic distance")
+    a, b = partner_sides(prepared_listings(listings))
+    differ = ~F.coalesce(F.col("a_country") == F.col("b_country"), F.lit(False))
+    pairs = with_features(nearby_pairs(a, b, reach, differ, (["id_a"], ["id_b"]), same_country=False))
+    return pairs.where(trees.predict(tree, feature_vector()) == 1.0).select(
+        "id_a", "id_b", F.col("a_country").alias("country_a"), F.col("b_country").alias("country_b"), "name_dist", "geo_dist"
     )
 
 
 def link_with_tree(listings: DataFrame, tree: trees.Tree) -> DataFrame:
     """Candidate pairs the tree predicts as the same hotel: ``id_a, id_b``."""
-    return scored_candidates(listings, tree).where(F.col("prediction") == 1.0).select("id_a", "id_b")
+    return matches_with_features(listings, tree).select("id_a", "id_b")
 
 
 def normalised_country(listings: DataFrame) -> DataFrame:
@@ -104,7 +153,8 @@ def normalised_country(listings: DataFrame) -> DataFrame:
 
 
 def matches_with_features(listings: DataFrame, tree: trees.Tree) -> DataFrame:
-    return scored_candidates(listings, tree).where(F.col("prediction") == 1.0).drop("prediction")
+    a, b = partner_sides(prepared_listings(listings))
+    return accepted_pairs(a, b, tree).select("id_a", "id_b", *distances.FEATURES)
 
 
 def city_distance(listings: DataFrame) -> DataFrame:

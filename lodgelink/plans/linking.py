@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from lodgelink.functions import distances
 from lodgelink.functions import tree as trees
 from lodgelink.operators import candidates, evaluation, geocode, learning, pairs, versions
-from lodgelink.operators.blocking import block_join
 from lodgelink.operators.cleaning import clean_labelled_pairs
 from lodgelink.sources import feeds, sinks
 from lodgelink.workspace import stage
@@ -156,9 +155,8 @@ def _feed_sides(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def feed_matches(lines: DataFrame, tree: trees.Tree) -> DataFrame:
     """Partner-1 x partner-2 export rows with equal raw country that the tree accepts."""
     a, b = _feed_sides(lines)
-    joined = block_join(a, "a_country", ["a_file_name", "a_row_id"], b, "b_country", ["b_file_name", "b_row_id"])
-    scored = candidates.with_features(joined)
-    return scored.where(trees.predict(tree, candidates.feature_vector()) == 1.0).select(
+    ids = ["a_file_name", "a_row_id"], ["b_file_name", "b_row_id"]
+    return candidates.accepted_pairs(a, b, tree, ids=ids).select(
         F.col("a_file_name").alias("file_a"), F.col("a_row_id").alias("id_a"),
         F.col("b_file_name").alias("file_b"), F.col("b_row_id").alias("id_b"),
     )
@@ -212,10 +210,8 @@ def relink_changed(current: DataFrame, changed_ids: DataFrame, tree: trees.Tree)
     a_changed = a_all.where(F.col("a_changed"))
     a_kept = a_all.where(~F.col("a_changed"))
     b_changed = b_all.where(F.col("b_changed"))
-    one = block_join(a_changed, "a_country", "id_a", b_all, "b_country", "id_b")
-    two = block_join(a_kept, "a_country", "id_a", b_changed, "b_country", "id_b")
-    pairs_ = candidates.with_features(one.unionByName(two))
-    return pairs_.where(trees.predict(tree, candidates.feature_vector()) == 1.0).select("id_a", "id_b")
+    one = candidates.accepted_pairs(a_changed, b_all, tree).select("id_a", "id_b")
+    return one.unionByName(candidates.accepted_pairs(a_kept, b_changed, tree).select("id_a", "id_b"))
 
 
 def changed_listing_ids(before: DataFrame, after: DataFrame) -> DataFrame:

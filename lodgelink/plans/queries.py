@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lodgelink.functions import distances
 from lodgelink.functions import tree as trees
 from lodgelink.operators import (
-    candidates, cleaning, evaluation, geocode, matches, pairs, profile, sketches, versions,
+    candidates, cleaning, evaluation, geocode, history, matches, pairs, profile, sketches, versions,
 )
 from lodgelink.operators.ordering import with_ordinal
 from lodgelink.plans import linking, modeling
@@ -281,6 +281,16 @@ def link_listings_normalised_country(spark: SparkSession, tables_dir: str) -> Da
     return candidates.link_with_tree(current, _tree(spark, tables_dir))
 
 
+def matches_missed_by_blocking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs the given tree accepts although the partners give different or no countries."""
+    return candidates.matches_across_countries(current_listings(spark, tables_dir), _tree(spark, tables_dir))
+
+
+def match_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which the given tree matched two listings, as versions arrived."""
+    return history.match_history(tables.hotel_listings(spark, tables_dir), _tree(spark, tables_dir))
+
+
 def _fixed_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage(candidates.link_with_tree(_current(spark, tables_dir), _tree(spark, tables_dir)), "matches")
 
@@ -292,10 +302,7 @@ def _fixed_matches_with_features(spark: SparkSession, tables_dir: str) -> DataFr
 def match_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
     tree = _tree(spark, tables_dir)
     feats = candidates.feature_vector()
-    scored = candidates.candidate_features(current_listings(spark, tables_dir)).withColumn(
-        "prediction", trees.predict(tree, feats)
-    )
-    return scored.where(F.col("prediction") == 1.0).select(
+    return candidates.matches_with_features(current_listings(spark, tables_dir), tree).select(
         "id_a", "id_b", *distances.FEATURES,
         trees.leaf_id(tree, feats).alias("leaf_id"), trees.leaf_path(tree, feats).alias("path"),
     )
