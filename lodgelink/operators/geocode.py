@@ -10,57 +10,52 @@ comparison of two strings carried through blocking.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelink.functions import text
 from lodgelink.workspace import stage
 
-_COORDS = "struct<lat: double, lng: double>"
-_BOX = f"struct<northeast: {_COORDS}, southwest: {_COORDS}>"
-RESPONSE_SCHEMA = (
-    "results array<struct<"
-    "address_components: array<struct<long_name: string, short_name: string, types: array<string>>>, "
-    "formatted_address: string, "
-    f"geometry: struct<bounds: {_BOX}, location_type: string, viewport: {_BOX}>, "
-    "partial_match: boolean, place_id: string, types: array<string>>>, "
-    "status string, _corrupt string"
-)
+_NUMBERS = r"^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
-#: A field of another type than it must have, in the schema of a parsed body.
-_WRONG_TYPE = (
-    r"\b(place_id|status|formatted_address|location_type|long_name|short_name): (?!STRING|VOID)"
-    r"|\b(lat|lng): (?!DOUBLE|FLOAT|DECIMAL|BIGINT|VOID)"
-)
 
+def _part(value: Column, path: str) -> Column:
+    """The part of a parsed value at a path; null if there is none."""
+    return F.try_variant_get(value, f"$.{path}", "variant")
 
-def _strings(arr: Column) -> Column:
-    return arr.isNotNull() & F.forall(arr, lambda s: s.isNotNull())
 
+def _has(value: Column, *paths: str, kind: str = "^STRING$") -> Column:
+    """Whether the parts at all the paths are of one JSON type; a JSON null is of none."""
+    checks = [F.coalesce(F.schema_of_variant(_part(value, path)).rlike(kind), F.lit(False)) for path in paths]
+    return reduce(and_, checks)
 
-def _box(box: Column) -> Column:
-    return (
-        box.isNotNull()
-        & box["northeast"].isNotNull() & box["northeast"]["lat"].isNotNull() & box["northeast"]["lng"].isNotNull()
-        & box["southwest"].isNotNull() & box["southwest"]["lat"].isNotNull() & box["southwest"]["lng"].isNotNull()
-    )
+
+def _all(value: Column, path: str, check: Callable[[Column], Column]) -> Column:
+    """Whether there is an array at the path whose every element passes the check."""
+    return F.coalesce(F.forall(F.try_variant_get(value, f"$.{path}", "array<variant>"), check), F.lit(False))
+
+
+def _strings(value: Column, path: str = "types") -> Column:
+    return _all(value, path, lambda x: F.coalesce(F.schema_of_variant(x) == "STRING", F.lit(False)))
+
+
+def _box(value: Column, path: str) -> Column:
+    return _has(value, *(f"{path}.{corner}.{c}" for corner in ("northeast", "southwest") for c in ("lat", "lng")), kind=_NUMBERS)
 
 
-def _result_ok(r: Column) -> Column:
-    comps = r["address_components"]
-    geometry = r["geometry"]
+def _result_ok(result: Column) -> Column:
+    bounds = F.schema_of_variant(_part(result, "geometry.bounds"))
     return (
-        r.isNotNull()
-        & comps.isNotNull()
-        & F.forall(comps, lambda c: c.isNotNull() & c["long_name"].isNotNull() & c["short_name"].isNotNull() & _strings(c["types"]))
-        & r["formatted_address"].isNotNull()
-        & geometry.isNotNull()
-        & geometry["location_type"].isNotNull()
-        & _box(geometry["viewport"])
-        & (geometry["bounds"].isNull() | _box(geometry["bounds"]))
-        & r["partial_match"].isNotNull()
-        & r["place_id"].isNotNull()
-        & _strings(r["types"])
+        _has(result, "formatted_address", "place_id", "geometry.location_type")
+        & _has(result, "partial_match", kind="^BOOLEAN$")
+        & _strings(result)
+        & _all(result, "address_components", lambda c: _has(c, "long_name", "short_name") & _strings(c))
+        & _box(result, "geometry.viewport")
+        & (F.coalesce(bounds == "VOID", F.lit(True)) | _box(result, "geometry.bounds"))
     )
 
 
@@ -68,36 +63,28 @@ def parse_geocode_responses(responses: DataFrame) -> DataFrame:
     """``response_id, address_key, valid, status, n_results, first_place_id, first_partial_match``.
 
     Malformed or truncated JSON, a null or empty body, a missing ``status`` or
-    ``results``, and any result lacking a required field make the response
-    invalid, and then every decoded column is null.
+    ``results``, and any result in which a required field is missing or of another type
+    make the response invalid, and then every decoded column is null. Fields that are not
+    required may hold anything.
     """
-    doc = F.from_json(F.col("body"), RESPONSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    parsed = responses.select("response_id", "address_key", "fetched_at", "body", doc.alias("d"))
-    results = F.col("d.results")
-    # Strict JSON with one object and nothing after it; from_json alone is lenient and converts types.
-    strict = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    one_object = (
-        F.col("body").rlike("^\\s*\\{[\\s\\S]*\\}\\s*$")
-        & strict.isNotNull()
-        & F.try_variant_get(strict, "$[1]", "string").isNull()
-        & ~F.schema_of_variant(strict).rlike(_WRONG_TYPE)
+    # The member after the body shows that the body is one whole value with nothing behind it.
+    parsed = responses.select(
+        "response_id", "address_key", "fetched_at",
+        F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit(',"whole":true}'))).alias("d"),
     )
-    valid = F.coalesce(
-        one_object
-        & F.col("d").isNotNull()
-        & F.col("d._corrupt").isNull()
-        & F.col("d.status").isNotNull()
-        & results.isNotNull()
-        & F.forall(results, _result_ok),
-        F.lit(False),
+    body = F.col("d")
+    valid = (
+        _has(body, "whole", kind="^BOOLEAN$") & _has(body, "body", kind="^OBJECT")
+        & _has(body, "body.status") & _all(body, "body.results", _result_ok)
     )
-    first = F.get(results, 0)
-    return parsed.select(
-        "response_id", "address_key", "fetched_at", valid.alias("valid"),
-        F.when(valid, F.col("d.status")).alias("status"),
-        F.when(valid, F.size(results)).cast("int").alias("n_results"),
-        F.when(valid, first["place_id"]).alias("first_place_id"),
-        F.when(valid, first["partial_match"]).alias("first_partial_match"),
+    checked = parsed.withColumn("valid", valid)
+    of = lambda path, kind: F.when(F.col("valid"), F.try_variant_get(body, f"$.body.{path}", kind))
+    return checked.select(
+        "response_id", "address_key", "fetched_at", "valid",
+        of("status", "string").alias("status"),
+        F.size(of("results", "array<variant>")).cast("int").alias("n_results"),
+        of("results[0].place_id", "string").alias("first_place_id"),
+        of("results[0].partial_match", "boolean").alias("first_partial_match"),
     )
 
 

@@ -44,6 +44,15 @@ BODIES = [
     (17, "K17", json.dumps({"results": [_result({"a": 1})], "status": "OK"})),
     (18, "K18", '{"results": [], "status": 1}'),
     (19, "K19", json.dumps({"results": [_result("P")], "status": "OK"}).replace("0.5", "NaN")),
+    (21, "K21", json.dumps({"results": [dict(_result("P21"), types=[1, 2])], "status": "OK"})),
+    (22, "K22", json.dumps({"results": [dict(_result("P22"), types=["a", 1])], "status": "OK"})),
+    (23, "K23", json.dumps({"results": [dict(_result("P23"), address_components=[{"long_name": "X", "short_name": "X", "types": [1]}])], "status": "OK"})),
+    (24, "K24", json.dumps({"results": [dict(_result("P24"), types=[], more={"status": 5, "lat": "x"})], "status": "OK", "place_id": 7, "more": [{"lng": True}]})),
+    (25, "K25", json.dumps({"results": [dict(_result("P25"), geometry={"location_type": "X", "viewport": BOX, "bounds": None})], "status": "OK"})),
+    (26, "K26", json.dumps({"results": [dict(_result("P26"), geometry={"location_type": "X", "viewport": BOX, "bounds": {}})], "status": "OK"})),
+    (27, "K27", json.dumps({"results": {"0": _result("P27")}, "status": "OK"})),
+    (28, "K28", '{"results": [], "status": "OK"}} {'),
+    (29, "K29", json.dumps([{"results": [], "status": "OK"}])),
     (20, "K20", json.dumps({"results": [_result("P")], "status": "OK"}).replace("0.5", '"NaN"')),
 ]
 
@@ -57,7 +66,7 @@ def _responses(spark, rows):
 def test_parse_is_strict(spark):
     parsed = {r.response_id: r for r in geocode.parse_geocode_responses(_responses(spark, BODIES)).collect()}
     valid = {i for i, r in parsed.items() if r.valid}
-    assert valid == {1, 2, 7, 8, 13}
+    assert valid == {1, 2, 7, 8, 13, 24, 25}
     assert parsed[1].first_place_id == "P1" and parsed[1].n_results == 1 and parsed[1].first_partial_match is False
     assert parsed[2].first_place_id is None and parsed[2].n_results == 0
     assert parsed[4].status is None and parsed[4].n_results is None
