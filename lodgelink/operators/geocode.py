@@ -10,7 +10,7 @@ comparison of two strings carried through blocking.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -60,12 +60,13 @@ def _result_ok(result: Column) -> Column:
 
 
 def parse_geocode_responses(responses: DataFrame) -> DataFrame:
-    """``response_id, address_key, valid, status, n_results, first_place_id, first_partial_match``.
+    """``response_id, address_key, valid, status, n_results, first_place_id, first_partial_match, first_middle``.
 
     Malformed or truncated JSON, a null or empty body, a missing ``status`` or
     ``results``, and any result in which a required field is missing or of another type
     make the response invalid, and then every decoded column is null. Fields that are not
-    required may hold anything.
+    required may hold anything. ``first_middle`` is the middle of the first result's
+    viewport as ``lat, long`` in degrees.
     """
     # The member after the body shows that the body is one whole value with nothing behind it.
     parsed = responses.select(
@@ -79,25 +80,40 @@ def parse_geocode_responses(responses: DataFrame) -> DataFrame:
     )
     checked = parsed.withColumn("valid", valid)
     of = lambda path, kind: F.when(F.col("valid"), F.try_variant_get(body, f"$.body.{path}", kind))
+    corner = lambda name, axis: of(f"results[0].geometry.viewport.{name}.{axis}", "double")
+    lat, long = ((corner("northeast", axis) + corner("southwest", axis)) / 2 for axis in ("lat", "lng"))
     return checked.select(
         "response_id", "address_key", "fetched_at", "valid",
         of("status", "string").alias("status"),
         F.size(of("results", "array<variant>")).cast("int").alias("n_results"),
         of("results[0].place_id", "string").alias("first_place_id"),
         of("results[0].partial_match", "boolean").alias("first_partial_match"),
+        F.when(lat.isNotNull(), F.struct(lat.alias("lat"), long.alias("long"))).alias("first_middle"),
     )
 
 
-def latest_geocode_response(parsed: DataFrame) -> DataFrame:
-    """One answer per key: the newest valid one, else the newest of any.
+def latest_geocode_response(parsed: DataFrame, columns: Sequence[str] = ("response_id", "valid", "first_place_id")) -> DataFrame:
+    """``columns`` of one answer per key: the newest valid one, else the newest of any.
 
     A map-side-combined aggregation, so a key fetched very often is reduced in
     parallel before the shuffle.
     """
     order = F.struct("valid", "fetched_at", "response_id")
-    chosen = F.max_by(F.struct("response_id", "valid", "first_place_id"), order)
-    return parsed.groupBy("address_key").agg(chosen.alias("c")).select(
-        "address_key", "c.response_id", "c.valid", "c.first_place_id"
+    chosen = F.max_by(F.struct(*columns), order)
+    return parsed.groupBy("address_key").agg(chosen.alias("c")).select("address_key", *(f"c.{c}" for c in columns))
+
+
+def repair_coordinates(invalid: DataFrame, listings: DataFrame, responses: DataFrame) -> DataFrame:
+    """``listing_id, partner, problem, lat, long``: where the geocoder puts the listings whose coordinates cannot be right.
+
+    ``invalid`` holds the first three columns. The place is the middle of the first
+    result's viewport in the answer chosen for the listing's key; both numbers are null
+    when there is no answer with a result.
+    """
+    keys = listing_keys(listings.join(invalid.select("listing_id"), "listing_id", "left_semi")).select("listing_id", "address_key")
+    found = stage(latest_geocode_response(parse_geocode_responses(responses), ["first_middle"]).where("first_middle is not null"), "middles")
+    return invalid.join(keys, "listing_id", "left").join(found, "address_key", "left").select(
+        "listing_id", "partner", "problem", "first_middle.lat", "first_middle.long"
     )
 
 

@@ -426,6 +426,13 @@ def cross_validated_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modeling.cross_validated_tree(_training(spark, tables_dir))
 
 
+def training_rows_to_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training examples that a tree fitted without them contradicts."""
+    clean = _clean_pairs(spark, tables_dir)
+    predicted = modeling.held_out_predictions(stage(pairs.training_set(clean), "training-set"))
+    return modeling.rows_to_review(predicted, clean)
+
+
 def tune_tree_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modeling.tune_tree_depth(_split(spark, tables_dir))
 
@@ -465,13 +472,20 @@ def match_hotels(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Geocoder ---------------------------------------------------------------------------
 
 def parse_geocode_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return geocode.parse_geocode_responses(tables.geocode_responses(spark, tables_dir)).drop("fetched_at")
+    return geocode.parse_geocode_responses(tables.geocode_responses(spark, tables_dir)).drop("fetched_at", "first_middle")
 
 
 def latest_geocode_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geocode.latest_geocode_response(geocode.parse_geocode_responses(tables.geocode_responses(spark, tables_dir)))
 
 
+def repair_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates from stored geocoder answers for current listings whose own are missing or cannot be right."""
+    cur = _current(spark, tables_dir)
+    invalid = stage(profile.invalid_coordinates(cur).select("listing_id", "partner", "problem"), "invalid-coordinates")
+    return geocode.repair_coordinates(invalid, cur, tables.geocode_responses(spark, tables_dir))
+
+
 def geocode_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geocode.geocode_keys(current_listings(spark, tables_dir))
 

@@ -87,3 +87,18 @@ def test_latest_prefers_newest_valid(spark):
 def test_same_place_is_never_null(spark):
     df = spark.createDataFrame([("a", "a"), ("a", "b"), (None, "a"), (None, None)], "x string, y string")
     assert [r[0] for r in df.select(geocode.same_place(F.col("x"), F.col("y"))).collect()] == [1, 0, 0, 0]
+
+
+def test_repaired_coordinates(spark):
+    """Made up for the test: a found place, an answer without results, an invalid one, none at all, and a shared key."""
+    names = {1: "Sol", 2: "Luna", 3: "Mar", 4: "Nube", 5: "Sol"}
+    listings = spark.createDataFrame([(i, "p1", n, "Rome") for i, n in names.items()], "listing_id long, partner string, hotel_name string, city_name string")
+    keys = {r.listing_id: r.address_key for r in geocode.listing_keys(listings).collect()}
+    invalid = spark.createDataFrame([(i, "p1", "missing") for i in names], "listing_id long, partner string, problem string")
+    bodies = [(1, keys[1], json.dumps({"results": [_result("P"), _result("Q")], "status": "OK"})),
+              (2, keys[2], json.dumps({"results": [], "status": "ZERO_RESULTS"})), (3, keys[3], "<html>")]
+    found = geocode.repair_coordinates(invalid, listings, _responses(spark, bodies))
+    assert sorted(map(tuple, found.collect())) == [
+        (1, "p1", "missing", 0.75, 1.75), (2, "p1", "missing", None, None), (3, "p1", "missing", None, None),
+        (4, "p1", "missing", None, None), (5, "p1", "missing", 0.75, 1.75),
+    ]
