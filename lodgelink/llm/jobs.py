@@ -140,9 +140,11 @@ def repeated_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the token ids of all documents to files and read back where each document starts and its checksum."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    tokens = stage(word_pieces.encode_words(docs, word_pieces.read_tokenizer(), END), "token-ids")
+    tokenizer = word_pieces.read_tokenizer()
+    width = word_pieces.id_width(tokenizer)
+    tokens = stage(word_pieces.encode_words(docs, tokenizer, END, width=width), "token-ids")
     path = new_folder(spark, "token-files")
-    token_files.write_token_files(tokens, path)
+    token_files.write_token_files(tokens, path, width)
     ids = F.col("token_ids")
     return token_files.read_token_files(spark, path).select(
         F.col("key").alias("doc_id"), "start", F.try_divide(F.octet_length(ids), F.lit(4)).cast("long").alias("n_tokens"),

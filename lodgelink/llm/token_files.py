@@ -98,14 +98,14 @@ class Coder:
         return ids
 
 
-def _frequencies(tokens: DataFrame) -> DataFrame:
+def _frequencies(tokens: DataFrame, width: int) -> DataFrame:
     """How often each id occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch["token_ids"]:
-                found = np.bincount(np.frombuffer(ids.as_py() or b"", "<u4"), minlength=len(total))
+                found = np.bincount(np.frombuffer(ids.as_py() or b"", f"<u{width}"), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         there = np.flatnonzero(total)
@@ -119,18 +119,21 @@ def _coder(spark: SparkSession, path: str) -> tuple[np.ndarray, np.ndarray]:
     return np.array([r.id for r in rows], np.int64), np.array([r.n for r in rows], np.int64)
 
 
-def write_token_files(tokens: DataFrame, path: str) -> None:
+def write_token_files(tokens: DataFrame, path: str, width: int = 4) -> None:
     """Write documents with ``key`` and ``token_ids`` to a new folder, in ascending order of the key.
 
-    The ids are little-endian unsigned 32-bit integers and should come from a
-    vocabulary, as they index tables. ``tokens`` should be cheap to read, since it is
+    The ids are little-endian unsigned integers of ``width`` bytes and should come from
+    a vocabulary, as they index tables. ``tokens`` should be cheap to read, since it is
     read several times. Null ids count as none. Documents with a null key come first;
-    those that repeat a key follow each other in the order of their ids.
+    those that repeat a key follow each other, the shortest first.
     """
     spark = tokens.sparkSession
-    _frequencies(tokens).write.parquet(f"{path}/frequencies")
+    _frequencies(tokens, width).write.parquet(f"{path}/frequencies")
     shared = spark.sparkContext.broadcast(_coder(spark, path))  # bounded by the vocabulary
-    ordered = tokens.select("key", F.coalesce("token_ids", F.lit(b"")).alias("token_ids")).orderBy("key", "token_ids")
+    ids = F.coalesce("token_ids", F.lit(b""))
+    # Spark samples what it sorts by, so the ids stand for themselves by length and hash.
+    ordered = tokens.select("key", ids.alias("token_ids"), F.octet_length(ids).alias("size"), F.xxhash64(ids).alias("hash"))
+    ordered = ordered.orderBy("key", "size", "hash")
     ordered = ordered.select(F.spark_partition_id().alias("part"), "key", "token_ids")
     schema = ordered.select(
         "part", F.lit(0).cast("long").alias("first"), F.lit(0).cast("long").alias("n_tokens"),
@@ -143,8 +146,8 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
         part, keys, held, size = None, [], [], 0
 
         def close() -> pa.RecordBatch:
-            segments = coder.pack(np.frombuffer(b"".join(held), "<u4"))
-            row = [part, first, size, pa.concat_arrays(keys), [len(x) // 4 for x in held], [s._asdict() for s in segments]]
+            segments = coder.pack(np.frombuffer(b"".join(held), f"<u{width}"))
+            row = [part, first, size, pa.concat_arrays(keys), [len(x) // width for x in held], [s._asdict() for s in segments]]
             kinds = [pa.int32(), pa.int64(), pa.int64(), pa.list_(keys[0].type), pa.list_(pa.int64()), _SEGMENTS]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names=schema.names)
 
@@ -153,7 +156,7 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
                 part = batch["part"][i].as_py()
                 keys.append(batch["key"].slice(i, 1))
                 held.append(ids.as_py())
-                size += len(held[-1]) // 4
+                size += len(held[-1]) // width
                 if size >= BLOCK:
                     yield close()
                     first, keys, held, size = first + size, [], [], 0
@@ -167,7 +170,7 @@ _SEGMENTS = pa.list_(pa.struct([("states", pa.binary()), ("words", pa.binary()),
 
 
 def read_token_files(spark: SparkSession, path: str, places: tuple[int, int] | None = None) -> DataFrame:
-    """``key, start, token_ids`` of every document; ``start`` counts the ids of all documents before it.
+    """``key, start, token_ids`` of every document, with ids of four bytes; ``start`` counts the ids of all documents before it.
 
     With ``places``, only the documents that hold the ids from the first place up to, but
     not including, the second are read, from the checkpoints around them.

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from lodgelink.llm import token_files
 from lodgelink.llm.token_files import Coder, read_token_files, write_token_files
-from lodgelink.llm.word_pieces import encode_words, encoder_for, read_tokenizer
+from lodgelink.llm.word_pieces import encode_words, encoder_for, id_width, read_tokenizer
 
 
 def _packed(ids):
@@ -38,7 +38,7 @@ def test_documents_come_back_in_order(spark, scratch, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK", 3000)
     tokens = spark.createDataFrame(rows, "key long, token_ids binary").repartition(4)
     write_token_files(tokens, f"{scratch}/tokens")
-    ordered = sorted(((k, i or b"") for k, i in rows), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    ordered = sorted(((k, i or b"") for k, i in rows), key=lambda r: (r[0] is not None, r[0] or 0, len(r[1])))
     expected, start = [], 0
     for key, ids in ordered:
         expected.append((key, start, ids))
@@ -62,3 +62,13 @@ def test_words_are_encoded_as_the_library_does(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, key string")
     found = {r.key: np.frombuffer(r.token_ids, "<u4").tolist() for r in encode_words(docs, read_tokenizer(), 2).collect()}
     assert found == {i: [*library.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
+
+
+def test_narrow_ids_are_the_same_ids(spark, scratch):
+    docs = spark.createDataFrame([(1, "some words, again some words"), (2, None)], "doc_id long, text string")
+    tokenizer = read_tokenizer()
+    assert id_width(tokenizer) == 2
+    for width in (2, 4):
+        write_token_files(encode_words(docs, tokenizer, 2, width=width), f"{scratch}/w{width}", width)
+    narrow, wide = (sorted(map(tuple, read_token_files(spark, f"{scratch}/w{width}").collect())) for width in (2, 4))
+    assert narrow == wide and narrow[1][2] == _packed([2])
