@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Entries that a worker remembers of pieces and of neighbours before it starts afresh.
-MEMORY = 1_000_000
+MEMORY = 400_000
 
 #: Longer pieces are encoded each time instead of being remembered.
 LONGEST_REMEMBERED = 64
