@@ -81,13 +81,18 @@ def distinct_versions(versions: DataFrame) -> DataFrame:
 
 
 def _as_text(c: Column, dtype: str) -> Column:
-    return c.cast("string") if dtype != "string" else c
+    """The value as text; doubles in their shortest decimal form, without an exponent where 38 digits suffice."""
+    plain = c.cast("string")
+    if dtype != "double":
+        return plain
+    digits = F.regexp_replace(c.try_cast("decimal(38,19)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(plain.contains("E") & (digits.try_cast("double") == c), digits).otherwise(plain)
 
 
 def listing_change_log(versions: DataFrame) -> DataFrame:
     """Field changes between consecutive versions of every listing.
 
-    Values are rendered as text (doubles in Spark's shortest round-trip form,
+    Values are rendered as text (doubles in their shortest round-trip form,
     booleans as true/false); a null differs from a value, two nulls are equal.
 
     Consecutive versions are found without a window per listing: the distinct

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from lodgelink.operators import versions
 
 T = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -42,3 +44,9 @@ def test_change_log(spark):
     assert (1, "hotel_name", "old", "new") in got
     assert (2, "deleted", "false", "true") in got and (2, "hotel_name", "kept", None) in got
     assert not any(r[0] == 4 for r in got)
+
+
+def test_changed_numbers_read_as_plain_decimals(spark):
+    values = [5e-4, -1.25e-5, 12345678.5, 2e7, 0.1, 4.0, 1e-300]
+    text = spark.createDataFrame([(v,) for v in values], "v double").select(versions._as_text(F.col("v"), "double"))
+    assert [r[0] for r in text.collect()] == ["0.0005", "-0.0000125", "12345678.5", "20000000.0", "0.1", "4.0", "1.0E-300"]
