@@ -63,6 +63,11 @@ class BytePairEncoder:
             pieces.clear()
         return b"".join([pieces[piece] for piece in self._split(text)])
 
+    def forget(self) -> None:
+        """Give back what encoding has remembered; the vocabulary stays."""
+        self._pieces.clear()
+        self._neighbours.clear()
+
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
@@ -172,5 +177,6 @@ def encode_texts(docs: DataFrame, rank_file: bytes, text: str = "text") -> DataF
                 pa.array([hashlib.sha256(encoder.decode(x)).hexdigest() for x in ids], pa.string()),
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, *added])
+        encoder.forget()  # the worker stays for later tasks, which need the memory
 
     return rows.mapInArrow(run, schema)

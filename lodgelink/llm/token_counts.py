@@ -77,5 +77,6 @@ def count_section_tokens(
                 kept = batch.select(keys).take(pa.array(np.concatenate(row)))
                 counts = [pa.array(np.concatenate(x)) for x in (section, n_bytes, n_tokens)]
                 yield pa.RecordBatch.from_arrays([*kept.columns, *counts], names=schema.names)
+        encoder.forget()
 
     return rows.mapInArrow(run, schema)
