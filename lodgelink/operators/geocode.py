@@ -117,10 +117,10 @@ def repair_coordinates(invalid: DataFrame, listings: DataFrame, responses: DataF
     )
 
 
-def listing_keys(listings: DataFrame) -> DataFrame:
-    """``listing_id, partner, address_key`` per listing."""
+def listing_keys(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``listing_id, partner``, the columns ``keep`` and ``address_key`` per listing."""
     name = text.clean_name(F.col("hotel_name"), F.col("city_name"))
-    return listings.select("listing_id", "partner", text.geocode_key(name, text.clean_city(F.col("city_name"))).alias("address_key"))
+    return listings.select("listing_id", "partner", *keep, text.geocode_key(name, text.clean_city(F.col("city_name"))).alias("address_key"))
 
 
 def geocode_keys(listings: DataFrame) -> DataFrame:

@@ -507,14 +507,12 @@ def place_agreement_by_country(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def same_place(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Geocoder agreement for every candidate pair, carried through blocking per listing."""
-    cur = current_listings(spark, tables_dir)
-    keyed = geocode.place_ids(geocode.listing_keys(cur).select("listing_id", "address_key"),
-                              tables.geocode_responses(spark, tables_dir))
-    with_place = cur.join(keyed.select("listing_id", F.col("first_place_id").alias("place")), "listing_id", "left")
-    prepared = candidates.prepared_listings(with_place, extra=["place"])
-    pairs_ = candidates.candidate_pairs(prepared)
-    return pairs_.select("id_a", "id_b", geocode.same_place(F.col("a_place"), F.col("b_place")).alias("same_place"))
+    """Geocoder agreement for every candidate pair; places are looked up once per listing, before pairing."""
+    keyed = geocode.listing_keys(candidates.linkable(current_listings(spark, tables_dir)), ["country"])
+    placed = geocode.place_ids(keyed, tables.geocode_responses(spark, tables_dir))
+    listings = stage(placed.select("listing_id", "partner", "country", F.col("first_place_id").alias("place")), "listing-places")
+    found = candidates.candidate_pairs(listings)
+    return found.select("id_a", "id_b", geocode.same_place(F.col("a_place"), F.col("b_place")).alias("same_place"))
 
 
 # Streams ----------------------------------------------------------------------------

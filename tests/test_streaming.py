@@ -37,23 +37,23 @@ def test_current_listings_survive_restart(spark, odd, scratch):
     assert got == want
 
 
-def test_stream_link_and_daily_counts(spark, tiny, scratch):
+def test_matches_survive_restart(spark, tiny, scratch):
     parts = _split_feed(spark, tiny, scratch, parts=4)
     schema = tables.hotel_listings(spark, tiny).schema
     source = f"{scratch}/source"
-    _feed(spark, parts, source, len(parts))
     tree = trees.load_tree(tables.tree_nodes(spark, tiny))
-    stream = streams.versions_stream(spark, f"{source}/*/*.parquet", schema, max_files_per_trigger=1)
-    streams.start_link_listings(stream, tree, f"{scratch}/links", f"{scratch}/ckpt-links").awaitTermination()
+    for arrived in (2, len(parts)):
+        _feed(spark, parts, source, arrived)
+        stream = streams.versions_stream(spark, f"{source}/*/*.parquet", schema, max_files_per_trigger=1)
+        streams.start_link_listings(stream, tree, f"{scratch}/links", f"{scratch}/ckpt-links").awaitTermination()
     got = {tuple(r) for r in streams.read_matches(spark, f"{scratch}/links").collect()}
     current = versions.current_listings(tables.hotel_listings(spark, tiny))
     want = {tuple(r) for r in candidates.link_with_tree(current, tree).collect()}
     assert got == want
 
 
-
 def test_daily_counts_in_arrival_order(spark, sf001, scratch):
-    """Files arrive in ingestion order; rows within the lateness bound all count."""
+    """Files arrive in ingestion order, the stream stops after each; rows within the lateness bound all count."""
     rows = tables.hotel_listings(spark, sf001)
     delay = F.unix_seconds("ingested_at") - F.unix_seconds("exported_at")
     rows = rows.where(delay < 30 * 86400)
@@ -61,8 +61,8 @@ def test_daily_counts_in_arrival_order(spark, sf001, scratch):
     source = f"{scratch}/source"
     for b in sorted(r[0] for r in rows.select(bucket.alias("b")).distinct().collect()):
         rows.where(bucket == b).repartition(1).write.parquet(f"{source}/file={b:03d}")
-    stream = streams.versions_stream(spark, f"{source}/*/*.parquet", rows.schema, max_files_per_trigger=1)
-    streams.start_daily_export_counts(stream, f"{scratch}/days", f"{scratch}/ckpt-days").awaitTermination()
+        stream = streams.versions_stream(spark, f"{source}/*/*.parquet", rows.schema, max_files_per_trigger=1)
+        streams.start_daily_export_counts(stream, f"{scratch}/days", f"{scratch}/ckpt-days").awaitTermination()
     cols, got = compare.spark_rows(streams.read_daily_export_counts(spark, f"{scratch}/days"))
     want_df = rows.groupBy("partner", F.window("exported_at", "1 day").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("versions"), F.countDistinct("listing_id").alias("listings"),
