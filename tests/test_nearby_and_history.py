@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgelink.functions import tree as trees
-from lodgelink.operators import candidates, history, versions
+from lodgelink.operators import candidates, history, matches, versions
+from lodgelink.operators.blocking import block_join
 from lodgelink.plans import queries
 from lodgelink.sources import tables
 
@@ -90,3 +91,28 @@ def test_a_match_that_is_lost_and_found_again(spark, tiny):
     tree = trees.load_tree(tables.tree_nodes(spark, tiny))
     found = sorted(map(tuple, history.match_history(spark.createDataFrame(rows, schema), tree).collect()))
     assert found == [(1, 2, day(2), day(8)), (1, 2, day(9), day(12))]
+
+
+@pytest.fixture()
+def spread_out(spark, monkeypatch):
+    """Made-up listings of one country, 40 hotels a degree apart that p1 lists twice and p2 once, and the pairs that blocks form of them."""
+    formed = []
+
+    def counted(a, a_key, a_id, b, b_key, b_id, **more):
+        formed.append(a.select(a_key).join(b.select(b_key), F.col(a_key) == F.col(b_key)).count())
+        return block_join(a, a_key, a_id, b, b_key, b_id, **more)
+
+    monkeypatch.setattr(candidates, "block_join", counted)
+    rows = [(3 * i + k, "p2" if k == 2 else "p1", "Alfa", "Spain", "Vigo", 3.0, float(i), 0.5) for i in range(40) for k in range(3)]
+    return spark.createDataFrame(rows, "listing_id long, partner string, hotel_name string, country string, city_name string, "
+                                       "rank double, lat double, long double"), formed
+
+
+NEAR = ((0.0, 1, 2, 1, 0.01), (1.0, -1, -1, None, None), (0.0, -1, -1, None, None))
+
+
+def test_duplicates_are_sought_nearby_only(spread_out):
+    listings, formed = spread_out
+    found = {tuple(r) for r in matches.partner_duplicates(listings, _tree(*NEAR)).collect()}
+    assert found == {("p1", 3 * i, 3 * i + 1) for i in range(40)}
+    assert sum(formed) == 40 * (2 * 2 + 1)
