@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lodgelink.functions import tree as trees
 from lodgelink.operators import candidates, history, matches, versions
 from lodgelink.operators.blocking import block_join
-from lodgelink.plans import queries
+from lodgelink.plans import linking, queries
 from lodgelink.sources import tables
 
 
@@ -116,3 +116,12 @@ def test_duplicates_are_sought_nearby_only(spread_out):
     found = {tuple(r) for r in matches.partner_duplicates(listings, _tree(*NEAR)).collect()}
     assert found == {("p1", 3 * i, 3 * i + 1) for i in range(40)}
     assert sum(formed) == 40 * (2 * 2 + 1)
+
+
+def test_links_by_place_feature_are_sought_nearby_only(spark, spread_out, monkeypatch, scratch):
+    listings, formed = spread_out
+    monkeypatch.setattr(linking.learning, "saved_tree", lambda *_: _tree(*NEAR))
+    responses = spark.createDataFrame([], "response_id long, address_key string, body string, fetched_at timestamp")
+    found = linking.link_listings_with_places(listings, responses, f"{scratch}/model", f"{scratch}/matches")
+    assert {tuple(r) for r in found.collect()} == {(3 * i + k, 3 * i + 2) for i in range(40) for k in range(2)}
+    assert sum(formed) == 40 * 2
