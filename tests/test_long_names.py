@@ -60,3 +60,13 @@ def test_names_are_compared_only_where_they_decide(spark):
     rows = spark.createDataFrame([(0.5, 0.0, 0.0), (0.5, 0.0, 1.0), (2.0, 0.0, 0.0), (0.5, 0.6, 0.0)], "geo double, least double, rank double")
     worth = trees.may_predict(TREE, [F.lit(None), F.col("geo"), F.col("rank")], 0, F.col("least"))
     assert [r[0] for r in rows.select(worth).collect()] == [True, False, False, False]
+
+
+def test_names_of_a_pair_are_compared_once(spark):
+    """Splits that share a feature read one value of it, and so does the result."""
+    rows = spark.createDataFrame([(1, "X", "ALFA", 0.0, 0.0, 0.0)], "listing_id long, country string, name string, rank double, lat double, long double")
+    a, b = (candidates.prefixed(rows, s).withColumnRenamed(f"{s}_listing_id", f"id_{s}") for s in "ab")
+    twice = trees.Tree(TREE.nodes | {5: trees.Node(5, 1.0, 7, 8, 0, (0.2,), -1), 7: trees.Node(7, 1.0, -1, -1, None, (), None), 8: trees.Node(8, 0.0, -1, -1, None, (), None)})
+    found = candidates.accepted_pairs(a, b, twice).select("id_a", "id_b", "name_dist")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("levenshtein(") == 1
+    assert [tuple(r) for r in found.collect()] == [(1, 1, 0.0)]
