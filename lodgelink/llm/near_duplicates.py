@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +37,9 @@ NEIGHBOURS = 16
 #: Pairs whose texts are held together to compare them, on average.
 CELL_PAIRS = 4_000
 
+#: Links of which one task finds what they connect, on average.
+MERGED_LINKS = 100_000
+
 #: n sets that nearness connects form sqrt(n) / BLOCK_FACTOR blocks, so the pairs of their blocks grow with n, not its square.
 BLOCK_FACTOR = 4
 
@@ -74,17 +77,16 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Block(NamedTuple):
     """Members of a block; ``joined`` has their sets one after the other."""
 
-    ids: np.ndarray
     components: np.ndarray
     sets: list[np.ndarray]
     joined: np.ndarray
     sizes: np.ndarray
 
     @classmethod
-    def of(cls, members: list[tuple[int, int, str]]) -> _Block:
-        ids, components, texts = zip(*members)
+    def of(cls, members: list[tuple[int, str]]) -> _Block:
+        components, texts = zip(*members)
         sets = [shingles(t) for t in texts]
-        return cls(np.array(ids), np.array(components), sets, np.concatenate(sets), np.array([len(s) for s in sets]))
+        return cls(np.array(components), sets, np.concatenate(sets), np.array([len(s) for s in sets]))
 
     def similar(self, found: np.ndarray) -> np.ndarray:
         """Which members are similar enough to a set."""
@@ -94,28 +96,50 @@ class _Block(NamedTuple):
         return 100 * common >= PERCENT * (self.sizes + len(found) - common)
 
 
+def _root(parents: dict[int, int], node: int) -> int:
+    while (above := parents.get(node, node)) != node:
+        parents[node] = node = parents.get(above, above)
+    return node
+
+
+def _connected(links: Iterable[tuple[int, int]]) -> pa.Table:
+    """Each node with the smallest one that links lead to, so fewer rows than there are nodes."""
+    parents = {}
+    for a, b in links:
+        one, other = _root(parents, a), _root(parents, b)
+        if one != other:
+            parents[max(one, other)] = min(one, other)
+    return pa.table({"a": pa.array(parents, pa.int64()), "b": pa.array([_root(parents, node) for node in parents], pa.int64())})
+
+
 def _compare(pairs: pa.Table, texts: pa.Table) -> pa.Table:
-    """A link between each two components that the block pairs of one cell connect, found on full sets."""
+    """Which components the block pairs of one cell connect, found on full sets."""
     members = defaultdict(list)
-    for block, *member in zip(*(texts[c].to_pylist() for c in ("block", "id", "component", "text"))):
+    for block, *member in zip(*(texts[c].to_pylist() for c in ("block", "component", "text"))):
         members[block].append(member)
     blocks = {name: _Block.of(of) for name, of in members.items()}
-    links = {}
-    for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
-        others = blocks[b]
-        for i, component, found in zip(blocks[a].ids, blocks[a].components, blocks[a].sets):
-            apart = others.components != component
-            if apart.any():
-                for at in np.flatnonzero(apart & others.similar(found)):
-                    links[component, others.components[at]] = i, others.ids[at]
-    ends = np.array(list(links.values()), np.int64).reshape(-1, 2)
-    return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+    def links() -> Iterator[tuple[int, int]]:
+        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+            others = blocks[b]
+            for component, found in zip(blocks[a].components.tolist(), blocks[a].sets):
+                apart = others.components != component
+                if apart.any():
+                    for other in others.components[apart & others.similar(found)].tolist():
+                        yield component, other
+
+    return _connected(links())
+
+
+def _merge(links: pa.Table) -> pa.Table:
+    return _connected(zip(links["a"].to_pylist(), links["b"].to_pylist()))
 
 
 def _links(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Links between members (``block, id, component, text``) of the paired blocks ``a, b``; ``n`` counts a pair's comparisons.
+    """Links between the components of members (``block, component, text``) of the paired blocks ``a, b``; ``n`` counts a pair's comparisons.
 
     Pairs are dealt to a square of cells, so a text with many pairs travels once a row or column.
+    Cells find many ways between the same components, so what they connect is merged once more.
     """
     pairs = stage(pairs, "pairs")
     total = pairs.agg(F.sum("n")).first()[0] or 0
@@ -123,9 +147,10 @@ def _links(pairs: DataFrame, members: DataFrame) -> DataFrame:
     row, column = (F.pmod(F.xxhash64(c), F.lit(side)) for c in "ab")
     dealt = pairs.withColumn("cell", row * side + column)
     needed = dealt.select("cell", F.explode(F.array("a", "b")).alias("block")).distinct()
-    held = needed.join(members, "block").select(F.col("cell").alias("at"), "block", "id", "component", "text")
-    compared = dealt.groupBy("cell").cogroup(held.groupBy("at")).applyInArrow(_compare, "a long, b long")
-    return stage(compared, "links")
+    held = needed.join(members, "block").select(F.col("cell").alias("at"), "block", "component", "text")
+    compared = stage(dealt.groupBy("cell").cogroup(held.groupBy("at")).applyInArrow(_compare, "a long, b long"), "links")
+    part = F.pmod(F.xxhash64("a", "b"), F.lit(1 + compared.count() // MERGED_LINKS))
+    return stage(compared.groupBy(part).applyInArrow(_merge, "a long, b long"), "links")
 
 
 def _common(left: Column, right: Column) -> Column:
@@ -191,7 +216,7 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     common = _common(F.col("of_a"), F.col("of_id"))
     around = stage(likely.join(left, "a").join(right, "id").select("a", "id", common.alias("common")).where(F.col("common") >= NEIGHBOURS), "near")
     near = around.where(F.col("common") >= MATCHES)
-    alone = texts.select(F.col("id").alias("block"), "id", F.col("id").alias("component"), "text")
+    alone = texts.select(F.col("id").alias("block"), F.col("id").alias("component"), "text")
     links = _links(near.select("a", F.col("id").alias("b"), F.lit(1).alias("n")), alone)
 
     # Then all other sets that meet and are not yet connected, in blocks of those that nearness connects.

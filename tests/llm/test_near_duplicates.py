@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
+from lodgelink.llm import near_duplicates
 from lodgelink.llm.near_duplicates import find_near_duplicates
+from lodgelink.operators.graph import connected_components
 
 
 def _shingles(text):
@@ -77,3 +79,23 @@ def test_null_keys_repeated_keys_and_empty_tables(spark):
     found = sorted((str(r.id), str(r.component), r.kept) for r in find_near_duplicates(docs).collect())
     assert found == [("4", "4", True)] * 2 + [("9", "4", False)] * 2 + [("None", "None", True)]
     assert find_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_links_of_a_large_group_stay_fewer_than_its_members(spark, monkeypatch):
+    """Made up for the test: near copies of one text with far more links between them than are needed to connect them."""
+    rng = random.Random(4)
+    base, rows, links = [f"w{i}" for i in range(120)], [], []
+    for key in range(400):
+        text = list(base)
+        for at in rng.sample(range(120), rng.choice([2, 3])):
+            text[at] = f"n{rng.random()}"
+        rows.append((key, " ".join(text)))
+
+    def counted(edges, *ends):
+        links.append(edges.count())
+        return connected_components(edges, *ends)
+
+    monkeypatch.setattr(near_duplicates, "connected_components", counted)
+    found = find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.id, r.n_shingles, r.component) for r in found) == _brute(rows)
+    assert max(links) < len(rows)
